@@ -27,7 +27,7 @@ def spark():
     session = build_session(
         "local[4]",
         "verdure-tests",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
+        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
     checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
