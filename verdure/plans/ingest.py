@@ -65,7 +65,7 @@ def best_day_per_cover(spark: SparkSession, root: str) -> DataFrame:
     return sc.best_day_per_cover(cover_scores(spark, root))
 
 
-def _selected(s: Selection, items: DataFrame | None = None) -> DataFrame:
+def chosen_scenes(s: Selection, items: DataFrame | None = None) -> DataFrame:
     covers = s.covers if items is None else s.covers.join(items.select("object_id").distinct(), "object_id", "left_semi")
     best = sc.best_day_per_cover(sc.cover_scores(covers, s.day_scores))
     if items is not None:
@@ -74,7 +74,7 @@ def _selected(s: Selection, items: DataFrame | None = None) -> DataFrame:
 
 
 def select_scenes(spark: SparkSession, root: str) -> DataFrame:
-    return _selected(selection(spark, root))
+    return chosen_scenes(selection(spark, root))
 
 
 def refresh_score_cache(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +112,7 @@ def ingest_plan(spark: SparkSession, root: str, items: DataFrame | None = None,
     scenes, mosaic inputs, scene-set mosaics, area masks and clipped pixels.
     """
     s = s or selection(spark, root)
-    selected = materialize(_selected(s, items))
+    selected = materialize(chosen_scenes(s, items))
     headers = rs.parsed_headers(tables.band_headers(spark, root))
     inputs = materialize(ig.mosaic_inputs(selected, headers))
     checks = ig.check_mosaic_inputs(inputs)
