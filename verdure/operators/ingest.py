@@ -149,6 +149,11 @@ def zonal_stats(clipped: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def area_label(park_name: Column, object_id: Column) -> Column:
+    """The area's name, or ``area_{id}`` for an area without one."""
+    return F.coalesce(park_name, F.format_string("area_%d", object_id))
+
+
 def raster_name(park_name: Column, date: Column) -> Column:
     """``{name_snake}_{y}_{m}_{d}_NDVI.tif`` with unpadded month and day."""
     snake = F.regexp_replace(F.lower(F.trim(park_name)), r"\s+", "_")
@@ -160,7 +165,7 @@ def statistics_rows(stats: DataFrame) -> DataFrame:
     return stats.select(
         "park_name", "park_code", "date", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         "mean_ndvi", "std_ndvi", "min_ndvi", "max_ndvi", F.col("valid_pixels").cast("long").alias("valid_pixels"),
-        raster_name(F.col("park_name"), F.col("date")).alias("source_raster"),
+        raster_name(area_label(F.col("park_name"), F.col("object_id")), F.col("date")).alias("source_raster"),
     )
 
 
