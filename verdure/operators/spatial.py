@@ -167,7 +167,12 @@ def rasterize_zones(grids: DataFrame) -> DataFrame:
     projected = grids.select(
         "object_id", "epsg", "res", pj.project_geom(F.col("geom"), F.col("epsg")).alias("xy")
     )
-    rings = projected.select("object_id", "epsg", "res", F.explode(F.flatten("xy")).alias("ring"))
+    return rasterize_planar(projected)
+
+
+def rasterize_planar(projected: DataFrame) -> DataFrame:
+    """Touched pixels of shapes already in grid coordinates (``xy``, metres), pixel size ``res``."""
+    rings = projected.select("object_id", "epsg", "res", F.explode(F.flatten("xy")).alias("ring")).where(F.size("ring") >= 2)
     edges = rings.select(
         "object_id", "epsg", "res",
         F.explode(
@@ -209,4 +214,4 @@ def zone_grids(zones: DataFrame, pairs: DataFrame, raster_grids: DataFrame) -> D
     return grids.join(zones.select("object_id", "geom"), "object_id")
 
 
-__all__ = ["zone_tile_join", "projected_pairs", "tile_overlap_area", "enumerate_covers", "rasterize_zones", "zone_grids", "bbox_of"]
+__all__ = ["zone_tile_join", "projected_pairs", "tile_overlap_area", "enumerate_covers", "rasterize_zones", "rasterize_planar", "zone_grids", "bbox_of"]
