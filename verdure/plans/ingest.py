@@ -227,3 +227,8 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
 def run_totals(report: DataFrame) -> DataFrame:
     """Item count per status of a run report."""
     return report.groupBy("status").agg(F.count(F.lit(1)).alias("items"))
+
+
+def ingest_run_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Requested area-months per status of one ingest run."""
+    return run_totals(ingest_run_report(spark, root))
