@@ -124,6 +124,32 @@ def test_overlap_areas_positions_and_covers(spark):
     assert [r["tiles"] for r in covers] == [["C"], ["A", "B"], ["A", "C"], ["B", "C"], ["A", "B", "C"]]
 
 
+def test_covers_of_an_area_with_many_tiles_match_brute_force(spark):
+    # Seventeen unit strips side by side and one footprint over all of them:
+    # 2^18 - 1 subsets, more than one task's share, all ranked in one order.
+    zone = [[rect(0, 0, 17, 1)]]
+    tiles = {f"S{i:02d}": rect(i, -1, i + 1, 2) for i in range(17)}
+    tiles["Z"] = rect(-1, -1, 18, 2)
+    projected = spark.createDataFrame(
+        [(1, name, 0, zone, [[ring]]) for name, ring in tiles.items()],
+        f"object_id long, tile string, epsg int, zone_xy {GEOM.simpleString()}, tile_xy {GEOM.simpleString()}",
+    )
+    overlaps = sp.tile_overlap_area(projected)
+    names = [r["tile"] for r in overlaps.orderBy("tile_pos").collect()]
+    assert names == [f"S{i:02d}" for i in range(17)] + ["Z"]
+    n = len(names)
+    want = []
+    for s in range(1, 1 << n):
+        pos = [i for i in range(n) if s >> i & 1]
+        if s >> 17 & 1 or s == (1 << 17) - 1:
+            want.append((len(pos), pos))
+    want.sort()
+    got = sp.enumerate_covers(projected, overlaps).select("cover_rank", "tiles").collect()
+    by_rank = sorted((r["cover_rank"], r["tiles"]) for r in got)
+    assert [r for r, _ in by_rank] == list(range(1, len(want) + 1))
+    assert [t for _, t in by_rank] == [[names[i] for i in pos] for _, pos in want]
+
+
 def test_mosaic_takes_first_valid_by_path(spark):
     headers = spark.createDataFrame(
         [("A.tif", 32611, 0.0, 0.0, 1.0, 3, 1, 1, "uint16", None, 4), ("B.tif", 32611, 1.0, 0.0, 1.0, 3, 1, 1, "uint16", None, 4)],

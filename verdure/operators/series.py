@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdure.sources.scratch import materialize
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key."""
@@ -68,3 +70,22 @@ def trailing_mean(
     means = spread.groupBy(key, "__target").agg(F.avg("__v").alias(name))
     means = means.withColumnRenamed("__target", position)
     return null_safe_join(positioned, means, [key, position], "left")
+
+
+def spread_row_number(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
+    """Add the 1-based row number of each row within ``key`` ordered by ``order``.
+
+    For keys with too many rows for one task. The rows are range-partitioned
+    and sorted on (key, order), so one key may span many tasks. Each row takes
+    its index inside its task, fixed by a checkpoint; a count per (key, task),
+    one row per pair, gives every task's offset within the key.
+    """
+    ordered = df.repartitionByRange(F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+    tagged = materialize(ordered.withColumn("__id", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("__task", F.shiftright("__id", 33))
+    per_task = tagged.groupBy(key, "__task").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(key).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(key, "__task", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    joined = null_safe_join(tagged, offsets, [key, "__task"])
+    number = F.col("__before") + F.col("__id") - F.col("__first") + 1
+    return joined.withColumn(name, number.cast("long")).drop("__id", "__task", "__first", "__before")

@@ -16,10 +16,15 @@ from pyspark.sql import types as T
 
 from verdure.functions import geometry as geo
 from verdure.functions import projection as pj
+from verdure.operators.series import spread_row_number
 from verdure.operators.zones import _as_lists, bbox_of
 
-# Areas with more candidate tiles than this get no covers: the subset search is exponential.
-MAX_COVER_TILES = 16
+# Subsets are 64-bit bitmasks over an area's candidate tiles, so at most 62
+# tiles per area; 2^62 subsets could not be listed by any method.
+MAX_COVER_TILES = 62
+# Subsets are listed in chunks of 2^SUBSET_CHUNK_BITS bitmasks, each chunk its
+# own row, so an area with many candidate tiles spreads over many tasks.
+SUBSET_CHUNK_BITS = 14
 # Pieces smaller than this (square metres) are numerical slivers, not uncovered land.
 MIN_PIECE_M2 = 0.01
 GRID_DEGREES = 1.0
@@ -116,6 +121,10 @@ def enumerate_covers(projected: DataFrame, overlaps: DataFrame) -> DataFrame:
     bitmask of tiles over it. Subsets are bitmasks over tile positions; one
     covers the area when it shares a bit with every piece's mask. Ranks order
     subsets by size, then by their position lists.
+
+    The 2^n - 1 subsets of an area are listed in chunks spread over tasks, and
+    ranked by a range-partitioned row number, so an area with many tiles is
+    never held by one task.
     """
     ordered = projected.join(overlaps.select("object_id", "tile", "tile_pos"), ["object_id", "tile"])
     per_zone = ordered.groupBy("object_id").agg(
@@ -128,19 +137,21 @@ def enumerate_covers(projected: DataFrame, overlaps: DataFrame) -> DataFrame:
         _masks(F.col("zone_xy"), F.transform("__t", lambda s: s["tile_xy"])).alias("masks"),
     )
     usable = per_zone.where(F.col("masks").isNotNull() & (F.size("masks") > 0) & ~F.array_contains("masks", F.lit(0)))
-    n = F.size("names")
-    subsets = usable.select(
-        "object_id", "names", "masks", F.explode(F.expr("sequence(1L, shiftleft(1L, size(names)) - 1L)")).alias("s")
-    )
+    last = F.expr("shiftleft(1L, size(names)) - 1L")
+    chunks = usable.select(
+        "object_id", "names", "masks", last.alias("last"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.shiftright(last, SUBSET_CHUNK_BITS))).alias("chunk"),
+    ).repartition("object_id", "chunk")
+    lo = F.greatest(F.lit(1).cast("long"), F.shiftleft("chunk", SUBSET_CHUNK_BITS))
+    hi = F.least(F.col("last"), F.shiftleft(F.col("chunk") + 1, SUBSET_CHUNK_BITS) - 1)
+    subsets = chunks.select("object_id", "names", "masks", F.explode(F.sequence(lo, hi)).alias("s"))
     covering = subsets.where(F.forall("masks", lambda m: F.col("s").bitwiseAND(m) != 0))
     positions = F.expr("filter(sequence(0, size(names) - 1), i -> (shiftright(s, i) & 1L) = 1L)")
-    covers = covering.select("object_id", "names", positions.alias("pos"))
-    w = Window.partitionBy("object_id").orderBy(F.size("pos").asc(), F.col("pos").asc())
-    return covers.select(
-        "object_id",
-        F.row_number().over(w).cast("int").alias("cover_rank"),
-        F.transform("pos", lambda i: F.element_at(F.col("names"), i + 1)).alias("tiles"),
+    covers = covering.select(
+        "object_id", positions.alias("pos"), F.transform(positions, lambda i: F.element_at(F.col("names"), i + 1)).alias("tiles")
     )
+    ranked = spread_row_number(covers, "object_id", [F.size("pos"), F.col("pos")], "cover_rank")
+    return ranked.select("object_id", F.col("cover_rank").cast("int").alias("cover_rank"), "tiles")
 
 
 ROW_SPANS = T.ArrayType(T.StructType([T.StructField("c0", T.LongType()), T.StructField("c1", T.LongType())]))
