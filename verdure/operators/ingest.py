@@ -10,7 +10,7 @@ with near infrared, so the pixel data is shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdure.operators.rasters import MAX_NODATA_PCT, NDVI_LIMIT, band_pixels, ndvi_value
@@ -19,6 +19,8 @@ from verdure.schemas import BANDS, NIR, RED
 # Pixels below this NDVI are sensor artefacts and stay out of the statistics.
 STATS_FLOOR = -0.4
 OVERVIEW_LEVELS = (2, 4, 8, 16)
+# Shifts a signed 32-bit sample to a non-negative one.
+SAMPLE_OFFSET = 1 << 31
 
 
 def scene_key(tiles: Column, date: Column) -> Column:
@@ -75,13 +77,21 @@ def scene_mosaics(inputs: DataFrame, headers: DataFrame, blocks: DataFrame) -> D
     an input of that band at all.
     """
     sets = inputs.select("scene_key", "band", "path", "nodata").distinct()
+    # Inputs of a scene set and band, numbered by path: a handful of rows each.
+    order = Window.partitionBy("scene_key", "band").orderBy("path")
+    sets = sets.withColumn("__rank", F.dense_rank().over(order))
     needed = headers.join(sets.select("path").distinct(), "path", "left_semi")
     px = band_pixels(needed, blocks.join(sets.select("path").distinct(), "path", "left_semi"))
     tagged = px.join(sets, "path")
     valid = F.col("value").isNotNull() & (F.col("value").cast("double") != F.coalesce(F.col("nodata"), F.lit(0.0)))
+    # A valid sample as one long: input rank above, the 32-bit sample below, so
+    # the smallest code is the first input's sample and the aggregate stays a
+    # fixed-width hash aggregate. Repeated blocks give repeated codes.
+    code = F.shiftleft(F.col("__rank").cast("long"), 32) + (F.col("value").cast("long") + F.lit(SAMPLE_OFFSET))
 
     def first_valid(band: str) -> Column:
-        return F.min(F.when((F.col("band") == band) & valid, F.struct("path", "value")))["value"]
+        best = F.min(F.when((F.col("band") == band) & valid, code))
+        return (best.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(SAMPLE_OFFSET)).cast("int")
 
     return tagged.groupBy("scene_key", "epsg", "res", "gx", "gy").agg(
         first_valid(RED).alias("red"),

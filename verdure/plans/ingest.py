@@ -117,7 +117,7 @@ def ingest_plan(spark: SparkSession, root: str, items: DataFrame | None = None,
     inputs = materialize(ig.mosaic_inputs(selected, headers))
     checks = ig.check_mosaic_inputs(inputs)
     usable = ig.usable_inputs(inputs, checks)
-    mosaics = materialize(ig.scene_mosaics(usable, tables.band_headers(spark, root), tables.band_blocks(spark, root)))
+    mosaics = materialize(ig.scene_mosaics(usable, tables.band_headers(spark, root), tables.band_blocks(spark, root, keep_copies=True)))
     ndvi = ig.scene_ndvi(mosaics)
     zones_needed = s.zones.join(selected.select("object_id").distinct(), "object_id", "left_semi")
     pairs_needed = s.pairs.join(selected.select("object_id").distinct(), "object_id", "left_semi")

@@ -48,10 +48,17 @@ def band_headers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "band_headers")
 
 
-def band_blocks(spark: SparkSession, root: str) -> DataFrame:
-    """Pixel blocks; a block delivered twice is an identical copy."""
+def band_blocks(spark: SparkSession, root: str, keep_copies: bool = False) -> DataFrame:
+    """Pixel blocks; a block delivered twice is an identical copy.
+
+    Copies are removed with a distinct over whole rows, which equals one row
+    per (path, bx, by) and runs as a hash aggregate (keeping the first
+    ``cells`` per key would sort every block). Jobs whose aggregates ignore
+    repeats, like the mosaic's first-valid sample, pass ``keep_copies`` and
+    skip that shuffle.
+    """
     df = read_table(spark, root, "band_blocks", ["path", "bx", "by", "cells"])
-    return df.dropDuplicates(["path", "bx", "by"])
+    return df if keep_copies else df.distinct()
 
 
 def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
