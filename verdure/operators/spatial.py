@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from verdure.functions import geometry as geo
 from verdure.functions import projection as pj
 from verdure.operators.series import spread_row_number
-from verdure.operators.zones import _as_lists, bbox_of
+from verdure.operators.zones import _shape, bbox_of, shape_text
 
 # Subsets are 64-bit bitmasks over an area's candidate tiles, so at most 62
 # tiles per area; 2^62 subsets could not be listed by any method.
@@ -54,7 +54,7 @@ def _cells(bbox: str) -> Column:
 
 @F.pandas_udf(T.BooleanType())
 def _intersects(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([geo.geoms_intersect(_as_lists(x), _as_lists(y)) for x, y in zip(a, b)])
+    return pd.Series([geo.geoms_intersect(_shape(x), _shape(y)) for x, y in zip(a, b)])
 
 
 def zone_tile_join(zones: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def zone_tile_join(zones: DataFrame, tiles: DataFrame) -> DataFrame:
         F.col("cell")[1] == F.floor(F.greatest("zb.ymin", "tb.ymin") / GRID_DEGREES)
     )
     candidates = pairs.where(overlap & home)
-    return candidates.where(_intersects(F.col("zgeom"), F.col("tgeom"))).select("object_id", "tile")
+    return candidates.where(_intersects(shape_text(F.col("zgeom")), shape_text(F.col("tgeom")))).select("object_id", "tile")
 
 
 def zone_epsg(bbox: str = "bbox") -> Column:
@@ -88,7 +88,7 @@ def zone_epsg(bbox: str = "bbox") -> Column:
 
 @F.pandas_udf(T.DoubleType())
 def _clip_area(zone: pd.Series, tile: pd.Series) -> pd.Series:
-    return pd.Series([geo.clip_area(_as_lists(z), _as_lists(t)[0][0]) for z, t in zip(zone, tile)])
+    return pd.Series([geo.clip_area(_shape(z), _shape(t)[0][0]) for z, t in zip(zone, tile)])
 
 
 def projected_pairs(pairs: DataFrame, zones: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def tile_overlap_area(projected: DataFrame) -> DataFrame:
 
     The window holds one area's candidate tiles, a handful of rows.
     """
-    areas = projected.select("object_id", "tile", _clip_area(F.col("zone_xy"), F.col("tile_xy")).alias("area_m2"))
+    areas = projected.select("object_id", "tile", _clip_area(shape_text(F.col("zone_xy")), shape_text(F.col("tile_xy"))).alias("area_m2"))
     w = Window.partitionBy("object_id").orderBy(F.col("area_m2").asc(), F.col("tile").asc())
     return areas.withColumn("tile_pos", (F.row_number().over(w) - 1).cast("int"))
 
@@ -119,11 +119,11 @@ def tile_overlap_area(projected: DataFrame) -> DataFrame:
 def _masks(zone: pd.Series, tiles: pd.Series) -> pd.Series:
     out = []
     for z, ts in zip(zone, tiles):
-        rings = [_as_lists(t)[0][0] for t in ts]
+        rings = [t[0][0] for t in _shape(ts)]
         if len(rings) > MAX_COVER_TILES:
             out.append(None)
             continue
-        out.append(geo.coverage_masks(_as_lists(z), rings, MIN_PIECE_M2))
+        out.append(geo.coverage_masks(_shape(z), rings, MIN_PIECE_M2))
     return pd.Series(out)
 
 
@@ -147,7 +147,7 @@ def enumerate_covers(projected: DataFrame, overlaps: DataFrame) -> DataFrame:
     per_zone = per_zone.where(F.size("__t") <= MAX_COVER_TILES).select(
         "object_id",
         F.transform("__t", lambda s: s["tile"]).alias("names"),
-        _masks(F.col("zone_xy"), F.transform("__t", lambda s: s["tile_xy"])).alias("masks"),
+        _masks(shape_text(F.col("zone_xy")), shape_text(F.transform("__t", lambda s: s["tile_xy"]))).alias("masks"),
     )
     usable = per_zone.where(F.col("masks").isNotNull() & (F.size("masks") > 0) & ~F.array_contains("masks", F.lit(0)))
     last = F.expr("shiftleft(1L, size(names)) - 1L")

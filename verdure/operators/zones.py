@@ -9,7 +9,8 @@ on that key rather than by a self-join.
 
 from __future__ import annotations
 
-import numpy as np
+import json
+
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -72,12 +73,18 @@ def read_tile_index(tile_index: DataFrame) -> DataFrame:
     return tiles.withColumn("bbox", bbox_of(F.col("geom")))
 
 
-def _as_lists(value):
-    if value is None:
-        return None
-    if isinstance(value, np.ndarray) or isinstance(value, (list, tuple)):
-        return [_as_lists(v) for v in value]
-    return value
+def shape_text(shape: Column) -> Column:
+    """A nested-array shape as JSON text, the form the Python shape helpers take.
+
+    Deeply nested arrays are handed to Python as text: Arrow's conversion of
+    four-level nested lists to pandas is avoided, and text decodes fast.
+    """
+    return F.to_json(shape)
+
+
+def _shape(text):
+    """A shape from :func:`shape_text`, as nested lists; None stays None."""
+    return None if text is None else json.loads(text)
 
 
 SHAPE_FACTS = T.StructType(
@@ -105,7 +112,7 @@ def shape_facts(geom) -> tuple:
 
 @F.pandas_udf(SHAPE_FACTS)
 def _shape_facts_batch(geoms: pd.Series) -> pd.DataFrame:
-    rows = [shape_facts(_as_lists(g)) for g in geoms]
+    rows = [shape_facts(_shape(g)) for g in geoms]
     return pd.DataFrame(rows, columns=[f.name for f in SHAPE_FACTS.fields])
 
 
@@ -115,7 +122,7 @@ def repair_zones(zones: DataFrame) -> DataFrame:
     Valid shapes pass unchanged. The result is persisted because validity,
     duplicates, QA and the validated table all read it.
     """
-    facts = zones.withColumn("__f", _shape_facts_batch(F.col("geom")))
+    facts = zones.withColumn("__f", _shape_facts_batch(shape_text(F.col("geom"))))
     out = facts.select(
         "object_id", "unit_code", "unit_name", "unit_type", "crs", "geom",
         F.col("__f.was_valid").alias("was_valid"),
