@@ -28,7 +28,8 @@ def append_stats(spark: SparkSession, root: str) -> DataFrame:
     rows = tables.stats_snapshot(spark, root, STATS_COLUMNS)
     sinks.append_stats(spark, rows, target)
     sinks.append_stats(spark, rows, target)
-    return sinks.read_stats_table(spark, target)
+    table = sinks.read_stats_table(spark, target)
+    return table.select("source_raster", *[c for c in table.columns if c != "source_raster"])
 
 
 def export_snapshot(spark: SparkSession, root: str) -> DataFrame:
