@@ -168,13 +168,24 @@ def ndvi_value(red: Column, nir: Column, red_nodata: Column, nir_nodata: Column)
 
 
 def _scene_blocks(headers: DataFrame, blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Red and near-infrared blocks of each aligned scene, joined block by block."""
+    """Red and near-infrared blocks of each aligned scene side by side, block by block.
+
+    The block table is read once: every block is tagged with its scene and
+    band, and one group-by on the block position gathers both bands. The set
+    collected per block holds at most one entry per band, however often the
+    block was delivered, so ``blocks`` may keep its repeated copies.
+    """
     keep = pairs.where(F.col("aligned") & (F.col("r_block_size") == F.col("n_block_size")))
-    red_paths = keep.select(F.col("r_path").alias("path"), "tile", "date")
-    nir_paths = keep.select(F.col("n_path").alias("path"), "tile", "date")
-    red = blocks.join(red_paths, "path").select("tile", "date", "bx", "by", F.col("cells").alias("red"))
-    nir = blocks.join(nir_paths, "path").select("tile", "date", "bx", "by", F.col("cells").alias("nir"))
-    return red.join(nir, ["tile", "date", "bx", "by"], "full_outer")
+    roles = keep.select(F.col("r_path").alias("path"), "tile", "date", F.lit(RED).alias("band")).unionByName(
+        keep.select(F.col("n_path").alias("path"), "tile", "date", F.lit(NIR).alias("band"))
+    ).distinct()
+    tagged = blocks.join(roles, "path")
+    grouped = tagged.groupBy("tile", "date", "bx", "by").agg(F.collect_set(F.struct("band", "cells")).alias("__b"))
+
+    def cells_of(band: str) -> Column:
+        return F.try_element_at(F.filter("__b", lambda x: x["band"] == F.lit(band)), F.lit(1))["cells"]
+
+    return grouped.select("tile", "date", "bx", "by", cells_of(RED).alias("red"), cells_of(NIR).alias("nir"))
 
 
 def ndvi_pixels(headers: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -32,12 +32,12 @@ def check_band_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ndvi_pixels(spark: SparkSession, root: str) -> DataFrame:
-    return rs.ndvi_pixels(tables.band_headers(spark, root), tables.band_blocks(spark, root))
+    return rs.ndvi_pixels(tables.band_headers(spark, root), tables.band_blocks(spark, root, keep_copies=True))
 
 
 def ndvi_qa(spark: SparkSession, root: str) -> DataFrame:
     headers = tables.band_headers(spark, root)
-    return rs.ndvi_qa(rs.ndvi_pixels(headers, tables.band_blocks(spark, root)), headers)
+    return rs.ndvi_qa(rs.ndvi_pixels(headers, tables.band_blocks(spark, root, keep_copies=True)), headers)
 
 
 def pixel_ndvi_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -54,8 +54,8 @@ def band_blocks(spark: SparkSession, root: str, keep_copies: bool = False) -> Da
     Copies are removed with a distinct over whole rows, which equals one row
     per (path, bx, by) and runs as a hash aggregate (keeping the first
     ``cells`` per key would sort every block). Jobs whose aggregates ignore
-    repeats, like the mosaic's first-valid sample, pass ``keep_copies`` and
-    skip that shuffle.
+    repeats, like the mosaic's first-valid sample and the per-block band
+    sets, pass ``keep_copies`` and skip that shuffle.
     """
     df = read_table(spark, root, "band_blocks", ["path", "bx", "by", "cells"])
     return df if keep_copies else df.distinct()
