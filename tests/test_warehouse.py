@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdure.operators import warehouse as wh
@@ -117,3 +118,26 @@ def test_build_warehouse_writes_tables_then_raises(spark, scratch_dir):
                  "mart_ndvi_trend", "mart_ndvi_anomalies", "mart_declining_parks"]:
         assert spark.table(f"wh_test.{name}").count() > 0
     assert_same(pw.warehouse_check_report(spark, root), duck(root), pw.BUILD_WAREHOUSE_SQL)
+
+
+def test_spread_row_number_matches_a_window_across_tasks(spark):
+    from pyspark.sql import Window
+
+    from verdure.operators.series import spread_row_number
+
+    # One hot key holding most rows, a few small keys and a NULL key, unordered.
+    df = spark.range(60000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).when(F.col("id") % 10 == 8, F.lit(None)).otherwise(F.col("id") % 7).alias("k"),
+        ((F.col("id") * 7919) % 60013).alias("o"),
+        F.col("id"),
+    )
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = spread_row_number(df, "k", [F.col("o"), F.col("id")], "n").select("id", "n")
+        got_rows = {r["id"]: r["n"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("o", "id")))
+    want_rows = {r["id"]: r["n"] for r in want.select("id", "n").collect()}
+    assert got_rows == want_rows
