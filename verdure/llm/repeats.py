@@ -46,7 +46,8 @@ def _anchors(text: bytes, span: int, powers: _Powers) -> tuple[np.ndarray, np.nd
     powers.reach(len(joined) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[joined] * powers.up[: len(joined)], dtype=np.uint64)])
     first = starts[at]
-    return at, ((sums[ends[at + span - 1]] - sums[first]) * powers.down[first]).view(np.int64)
+    # 48 bits are enough: two different anchors with one hash only cost a closer look.
+    return at, (((sums[ends[at + span - 1]] - sums[first]) * powers.down[first]) >> np.uint64(16)).view(np.int64)
 
 
 def _emit_anchors(window: int) -> Callable:
@@ -86,7 +87,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _emit_windows(window: int) -> Callable:
-    """A 128-bit hash of each window that holds a repeated anchor."""
+    """A 96-bit hash of each window that holds a repeated anchor."""
     reach = PERIOD - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +106,11 @@ def _emit_windows(window: int) -> Callable:
                     digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in spans]
                     places.append(place)
                     counts.append(len(place))
-                pair = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                pair = np.frombuffer(b"".join(digests), np.dtype([("hash", "<i8"), ("more", "<i4"), ("rest", "<i4")]))
                 which = pa.array(np.repeat(np.arange(len(rows)), counts))
                 at = pa.array(np.concatenate(places).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pair[:, 0].copy()), pa.array(pair[:, 1].copy()), *(rows[c].take(which) for c in ("doc_id", "key", "check")), at],
+                    [pa.array(pair["hash"].copy()), pa.array(pair["more"].copy()), *(rows[c].take(which) for c in ("doc_id", "key", "check")), at],
                     ["hash", "more", "doc_id", "key", "check", "at"],
                 )
 
@@ -177,7 +178,7 @@ def cut_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Equal windows in two places share an aligned anchor, a shorter run of words that
     starts at a cover position in both. Only anchors are hashed for all texts. Where an
-    anchor repeats, the whole windows around it are hashed in 128 bits and sorted by
+    anchor repeats, the whole windows around it are hashed in 96 bits and sorted by
     place, and all but the first place are cut. Rows stream through sorted partitions, so
     a passage that a third of all documents share needs no memory of its own.
 
@@ -195,7 +196,7 @@ def cut_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     anchors = texts.mapInArrow(_emit_anchors(window), f"hash long, {place}")
     shared = anchors.repartition("hash").sortWithinPartitions("hash").mapInArrow(_repeated, place)
     around = shared.groupBy("key", "check").agg(F.collect_list("at").alias("ats"))
-    windows = texts.join(around, ["key", "check"]).mapInArrow(_emit_windows(window), f"hash long, more long, doc_id long, {place}")
+    windows = texts.join(around, ["key", "check"]).mapInArrow(_emit_windows(window), f"hash long, more int, doc_id long, {place}")
     later = windows.repartition("hash", "more").sortWithinPartitions("hash", "more", "doc_id", "at").mapInArrow(_later, place)
     marked = later.groupBy("key", "check").agg(F.collect_list("at").alias("ats"))
     return texts.join(marked, ["key", "check"], "left").mapInArrow(
