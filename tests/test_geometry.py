@@ -124,24 +124,44 @@ def test_overlap_areas_positions_and_covers(spark):
     assert [r["tiles"] for r in covers] == [["C"], ["A", "B"], ["A", "C"], ["B", "C"], ["A", "B", "C"]]
 
 
+def test_islands_inside_a_footprint_intersect_in_either_order():
+    inside, outside = [rect(1, 1, 2, 2)], [rect(50, 50, 51, 51)]
+    tile = [[rect(0, 0, 10, 10)]]
+    assert geo.geoms_intersect([inside, outside], tile) and geo.geoms_intersect([outside, inside], tile)
+    assert geo.geoms_intersect(tile, [outside, inside]) and not geo.geoms_intersect([outside], tile)
+
+
+def test_a_vertex_on_a_slanted_edge_keeps_the_shape_key():
+    plain = [(0.0, 0.0), (1.0, 0.3333333), (0.2, 0.9), (0.0, 0.0)]
+    more = [plain[0], (0.37, 0.37 * 0.3333333), *plain[1:]]
+    assert geo.canonical_key([[plain]]) == geo.canonical_key([[more]])
+
+
+def test_an_area_with_too_many_tiles_has_no_cover_and_leaves_others_alone(spark):
+    tiles = [(1, f"S{i:02d}", 0, [[rect(0, 0, 17, 1)]], [[rect(i, -1, i + 1, 2)]]) for i in range(17)]
+    tiles.append((2, "Z", 0, [[rect(0, 0, 1, 1)]], [[rect(-1, -1, 2, 2)]]))
+    projected = spark.createDataFrame(tiles, f"object_id long, tile string, epsg int, zone_xy {GEOM.simpleString()}, tile_xy {GEOM.simpleString()}")
+    assert [r["object_id"] for r in sp.enumerate_covers(projected, sp.tile_overlap_area(projected)).collect()] == [2]
+
+
 def test_covers_of_an_area_with_many_tiles_match_brute_force(spark):
-    # Seventeen unit strips side by side and one footprint over all of them:
-    # 2^18 - 1 subsets, more than one task's share, all ranked in one order.
-    zone = [[rect(0, 0, 17, 1)]]
-    tiles = {f"S{i:02d}": rect(i, -1, i + 1, 2) for i in range(17)}
-    tiles["Z"] = rect(-1, -1, 18, 2)
+    # Fifteen unit strips side by side and one footprint over all of them:
+    # 2^16 - 1 subsets, more than one task's share, all ranked in one order.
+    zone = [[rect(0, 0, 15, 1)]]
+    tiles = {f"S{i:02d}": rect(i, -1, i + 1, 2) for i in range(15)}
+    tiles["Z"] = rect(-1, -1, 16, 2)
     projected = spark.createDataFrame(
         [(1, name, 0, zone, [[ring]]) for name, ring in tiles.items()],
         f"object_id long, tile string, epsg int, zone_xy {GEOM.simpleString()}, tile_xy {GEOM.simpleString()}",
     )
     overlaps = sp.tile_overlap_area(projected)
     names = [r["tile"] for r in overlaps.orderBy("tile_pos").collect()]
-    assert names == [f"S{i:02d}" for i in range(17)] + ["Z"]
+    assert names == [f"S{i:02d}" for i in range(15)] + ["Z"]
     n = len(names)
     want = []
     for s in range(1, 1 << n):
         pos = [i for i in range(n) if s >> i & 1]
-        if s >> 17 & 1 or s == (1 << 17) - 1:
+        if s >> 15 & 1 or s == (1 << 15) - 1:
             want.append((len(pos), pos))
     want.sort()
     got = sp.enumerate_covers(projected, overlaps).select("cover_rank", "tiles").collect()

@@ -50,13 +50,9 @@ def scene_scores(scene_files: DataFrame) -> DataFrame:
 
 
 def tile_day_scores(scores: DataFrame) -> DataFrame:
-    """One score per (tile, date): the file of acquisition sequence 0."""
-    first = scores.where(F.col("path").rlike(r"/0/metadata\.xml$") & F.col("tile").isNotNull() & F.col("date").isNotNull())
-    return first.groupBy("tile", "date").agg(
-        F.min(F.struct(F.col("readable").cast("int").alias("r"), F.col("score"))).alias("__s")
-    ).select(
-        "tile", "date", F.col("__s.score").alias("score"), (F.col("__s.r") == 1).alias("readable")
-    )
+    """One score per (tile, date): that of its best readable scene, whatever its sequence number."""
+    dated = scores.where(F.col("tile").isNotNull() & F.col("date").isNotNull())
+    return dated.groupBy("tile", "date").agg(F.min(F.when(F.col("readable"), F.col("score"))).alias("score"), F.bool_or("readable").alias("readable"))
 
 
 def scene_scores_by_tile_month(scores: DataFrame) -> DataFrame:

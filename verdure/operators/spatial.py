@@ -1,8 +1,7 @@
 """Area-to-tile and area-to-pixel work: tile join, overlap, covers, rasterising.
 
 Candidate pairs come from an equi-join on one-degree grid cells of the
-bounding boxes (the tile index is of fixed size, so it is broadcast after a
-bounded row count confirms it is small), followed by a box-overlap filter and an exact test of the
+bounding boxes, followed by a box-overlap filter and an exact test of the
 survivors. Areas and footprints are compared in the area's UTM zone, projected
 with the column maths of :mod:`verdure.functions.projection`.
 """
@@ -19,28 +18,15 @@ from verdure.functions import projection as pj
 from verdure.operators.series import spread_row_number
 from verdure.operators.zones import _shape, bbox_of, shape_text
 
-# Subsets are 64-bit bitmasks over an area's candidate tiles, so at most 62
-# tiles per area; 2^62 subsets could not be listed by any method.
-MAX_COVER_TILES = 62
+# An area with more candidate tiles gets no cover: its subsets double with every
+# tile, and listing them would hold up all other areas.
+MAX_COVER_TILES = 16
 # Subsets are listed in chunks of 2^SUBSET_CHUNK_BITS bitmasks, each chunk its
 # own row, so an area with many candidate tiles spreads over many tasks.
 SUBSET_CHUNK_BITS = 14
 # Pieces smaller than this (square metres) are numerical slivers, not uncovered land.
 MIN_PIECE_M2 = 0.01
 GRID_DEGREES = 1.0
-# The tile index is broadcast only up to this many footprints (a global tile
-# grid has about 57,000, a few kilobytes each); a larger index is shuffled.
-BROADCAST_MAX_TILES = 200_000
-
-
-def at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; the count stops after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if(small: bool, df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast when ``small``, else unchanged so the join shuffles both sides."""
-    return F.broadcast(df) if small else df
 
 
 def _cells(bbox: str) -> Column:
@@ -67,7 +53,7 @@ def zone_tile_join(zones: DataFrame, tiles: DataFrame) -> DataFrame:
         "object_id", F.col("geom").alias("zgeom"), F.col("bbox").alias("zb"), F.explode(_cells("bbox")).alias("cell")
     )
     t = tiles.select("tile", F.col("geom").alias("tgeom"), F.col("bbox").alias("tb"), F.explode(_cells("bbox")).alias("cell"))
-    pairs = z.join(broadcast_if(at_most(tiles, BROADCAST_MAX_TILES), t), "cell")
+    pairs = z.join(t, "cell")
     overlap = (
         (F.col("zb.xmin") <= F.col("tb.xmax")) & (F.col("tb.xmin") <= F.col("zb.xmax"))
         & (F.col("zb.ymin") <= F.col("tb.ymax")) & (F.col("tb.ymin") <= F.col("zb.ymax"))
@@ -95,7 +81,7 @@ def projected_pairs(pairs: DataFrame, zones: DataFrame, tiles: DataFrame) -> Dat
     """Pairs with the area and the footprint both projected to the area's UTM zone."""
     z = zones.select("object_id", "geom", zone_epsg().alias("epsg"))
     t = tiles.select("tile", F.col("geom").alias("tgeom"))
-    joined = pairs.join(z, "object_id").join(broadcast_if(at_most(tiles, BROADCAST_MAX_TILES), t), "tile")
+    joined = pairs.join(z, "object_id").join(t, "tile")
     return joined.select(
         "object_id",
         "tile",
