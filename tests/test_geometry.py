@@ -204,7 +204,7 @@ def test_zonal_stats_drop_low_and_missing_values(spark):
     assert (row["mean_ndvi"], row["min_ndvi"], row["max_ndvi"], row["valid_pixels"]) == (pytest.approx(0.5), 0.25, 0.75, 3)
     assert row["std_ndvi"] == pytest.approx(0.204124, abs=1e-6)
     named = ig.statistics_rows(ig.zonal_stats(clipped, zones)).first()
-    assert named["source_raster"] == "zone_2024_6_5_NDVI.tif"
+    assert named["source_raster"] == "zone_1_2024_6_5_NDVI.tif"
 
 
 def test_exact_minus_point_four_is_dropped(spark):

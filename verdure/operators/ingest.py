@@ -67,6 +67,12 @@ def usable_inputs(inputs: DataFrame, checks: DataFrame) -> DataFrame:
     return inputs.join(ok, ["object_id", "year", "month", "band"], "left_semi").where(F.col("path").isNotNull())
 
 
+def complete_months(inputs: DataFrame) -> DataFrame:
+    """Area-months whose cover has both bands of every tile, so that their mosaic has no missing part."""
+    missing = inputs.groupBy("object_id", "year", "month").agg(F.count_if(F.col("path").isNull()).alias("__missing"))
+    return missing.where("__missing = 0").select("object_id", "year", "month")
+
+
 def scene_mosaics(inputs: DataFrame, headers: DataFrame, blocks: DataFrame) -> DataFrame:
     """Both band mosaics of every scene set, one row per pixel of any input.
 
@@ -159,15 +165,13 @@ def zonal_stats(clipped: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def area_label(park_name: Column, object_id: Column) -> Column:
-    """The area's name, or ``area_{id}`` for an area without one."""
-    return F.coalesce(park_name, F.format_string("area_%d", object_id))
-
+def raster_name(park_name: Column, object_id: Column, date: Column) -> Column:
+    """``{name_snake}_{id}_{y}_{m}_{d}_NDVI.tif`` with unpadded month and day.
 
-def raster_name(park_name: Column, date: Column) -> Column:
-    """``{name_snake}_{y}_{m}_{d}_NDVI.tif`` with unpadded month and day."""
-    snake = F.regexp_replace(F.lower(F.trim(park_name)), r"\s+", "_")
-    return F.format_string("%s_%d_%d_%d_NDVI.tif", snake, F.year(date), F.month(date), F.dayofmonth(date))
+    The id keeps areas of one name apart; an area without a name is called ``area``.
+    """
+    snake = F.regexp_replace(F.lower(F.trim(F.coalesce(park_name, F.lit("area")))), r"\s+", "_")
+    return F.format_string("%s_%d_%d_%d_%d_NDVI.tif", snake, object_id, F.year(date), F.month(date), F.dayofmonth(date))
 
 
 def statistics_rows(stats: DataFrame) -> DataFrame:
@@ -175,7 +179,7 @@ def statistics_rows(stats: DataFrame) -> DataFrame:
     return stats.select(
         "park_name", "park_code", "date", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         "mean_ndvi", "std_ndvi", "min_ndvi", "max_ndvi", F.col("valid_pixels").cast("long").alias("valid_pixels"),
-        raster_name(area_label(F.col("park_name"), F.col("object_id")), F.col("date")).alias("source_raster"),
+        raster_name(F.col("park_name"), F.col("object_id"), F.col("date")).alias("source_raster"),
     )
 
 
@@ -198,21 +202,35 @@ def build_overviews(clipped: DataFrame, levels: tuple[int, ...] = OVERVIEW_LEVEL
     ).agg(F.avg(F.col("ndvi").cast("double")).alias("value"))
 
 
-def clip_qa(clipped: DataFrame) -> DataFrame:
+def area_sizes(inputs: DataFrame, masks: DataFrame) -> DataFrame:
+    """Pixels of each area and of its bounding rectangle on the grid of its month's mosaic.
+
+    All of the area counts, whether the mosaic covers it or not.
+    """
+    grids = inputs.where(F.col("path").isNotNull()).groupBy("object_id", "year", "month").agg(
+        F.first("epsg").alias("epsg"), F.first("res").alias("res")
+    )
+    sizes = masks.groupBy("object_id", "epsg", "res").agg(
+        F.count(F.lit(1)).alias("area_pixels"),
+        ((F.max("gx") - F.min("gx") + 1) * (F.max("gy") - F.min("gy") + 1)).alias("window_pixels"),
+    )
+    return grids.join(sizes, ["object_id", "epsg", "res"]).select("object_id", "year", "month", "area_pixels", "window_pixels")
+
+
+def clip_qa(clipped: DataFrame, sizes: DataFrame) -> DataFrame:
     """Summary and gate of each clipped raster.
 
-    ``nodata_pct_inside`` counts the area's pixels without NDVI;
-    ``nodata_pct_total`` counts the whole crop window (the bounding rectangle
-    of the area's pixels). The gate uses the share inside the area.
+    ``nodata_pct_inside`` is the share of the whole area (see
+    :func:`area_sizes`) without NDVI, ``nodata_pct_total`` that of its bounding
+    rectangle. The gate uses the share inside the area.
     """
     v = F.col("ndvi").cast("double")
     s = clipped.groupBy("object_id", "year", "month").agg(
         F.min(v).alias("min_ndvi"), F.max(v).alias("max_ndvi"), F.avg(v).alias("mean_ndvi"),
-        F.count(v).alias("valid_pixels"), F.count(F.lit(1)).alias("__inside"),
-        ((F.max("gx") - F.min("gx") + 1) * (F.max("gy") - F.min("gy") + 1)).cast("double").alias("__window"),
-    )
-    inside = 100.0 * (F.col("__inside") - F.col("valid_pixels")) / F.col("__inside")
-    total = 100.0 * (F.col("__window") - F.col("valid_pixels")) / F.col("__window")
+        F.count(v).alias("valid_pixels"),
+    ).join(sizes, ["object_id", "year", "month"])
+    inside = 100.0 * (F.col("area_pixels") - F.col("valid_pixels")) / F.col("area_pixels")
+    total = 100.0 * (F.col("window_pixels") - F.col("valid_pixels")) / F.col("window_pixels")
     passed = ~(
         (F.col("valid_pixels") == 0) | (F.col("min_ndvi") < -NDVI_LIMIT) | (F.col("max_ndvi") > NDVI_LIMIT) | (inside > MAX_NODATA_PCT)
     )

@@ -167,20 +167,49 @@ def ndvi_value(red: Column, nir: Column, red_nodata: Column, nir_nodata: Column)
     return F.when(red.isNull() | nir.isNull() | masked, F.lit(None).cast("float")).otherwise(ratio)
 
 
-def _scene_blocks(headers: DataFrame, blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Red and near-infrared blocks of each aligned scene side by side, block by block.
+def _common_side(red: Column, nir: Column) -> Column:
+    """Side of a square that both bands' blocks divide into: the smaller block, or one pixel."""
+    small, large = F.least(red, nir), F.greatest(red, nir)
+    return F.when(large % small == 0, small).otherwise(F.lit(1))
+
+
+def _squares(cells: Column, size: Column, side: Column) -> Column:
+    """A block of ``size`` squared cells as squares of ``side``, each with its column ``i`` and row ``j``."""
+    n = (size / side).cast("int")
+
+    def square(k: Column) -> Column:
+        i, j = F.pmod(k, n), F.floor(k / n).cast("int")
+        rows = F.transform(F.sequence(F.lit(0), side - 1), lambda r: F.slice(cells, (j * side + r) * size + i * side + 1, side))
+        return F.struct(i.alias("i"), j.alias("j"), F.flatten(rows).alias("cells"))
+
+    whole = F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j"), cells.alias("cells")))
+    return F.when(n == 1, whole).otherwise(F.transform(F.sequence(F.lit(0), n * n - 1), square))
+
+
+def _scene_blocks(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Red and near-infrared cells of each aligned scene side by side, for every block of the raster.
 
     The block table is read once: every block is tagged with its scene and
-    band, and one group-by on the block position gathers both bands. The set
-    collected per block holds at most one entry per band, however often the
-    block was delivered, so ``blocks`` may keep its repeated copies.
+    band, cut to the side ``B`` that both bands share, and one group-by on the
+    block position gathers both bands. The set collected per block holds at
+    most one entry per band, however often the block was delivered, so
+    ``blocks`` may keep its repeated copies. Blocks that were never delivered
+    have NULL cells.
     """
-    keep = pairs.where(F.col("aligned") & (F.col("r_block_size") == F.col("n_block_size")))
-    roles = keep.select(F.col("r_path").alias("path"), "tile", "date", F.lit(RED).alias("band")).unionByName(
-        keep.select(F.col("n_path").alias("path"), "tile", "date", F.lit(NIR).alias("band"))
-    ).distinct()
-    tagged = blocks.join(roles, "path")
-    grouped = tagged.groupBy("tile", "date", "bx", "by").agg(F.collect_set(F.struct("band", "cells")).alias("__b"))
+    role = lambda band, prefix: pairs.select(
+        F.col(f"{prefix}_path").alias("path"), F.col(f"{prefix}_block_size").alias("size"), "tile", "date", "B", F.lit(band).alias("band")
+    )
+    tagged = blocks.join(role(RED, "r").unionByName(role(NIR, "n")).distinct(), "path")
+    parts = F.col("size") / F.col("B")
+    cut = tagged.select("tile", "date", "band", "bx", "by", parts.cast("int").alias("parts"), F.explode(_squares(F.col("cells"), F.col("size"), F.col("B"))).alias("s"))
+    cut = cut.select(
+        "tile", "date", (F.col("bx") * F.col("parts") + F.col("s.i")).alias("bx"), (F.col("by") * F.col("parts") + F.col("s.j")).alias("by"),
+        F.struct("band", F.col("s.cells").alias("cells")).alias("b"),
+    )
+    steps = lambda pixels: F.explode(F.sequence(F.lit(0), F.ceil(F.col(pixels) / F.col("B")).cast("int") - 1))
+    whole = pairs.select("tile", "date", "height", "B", steps("width").alias("bx")).select("tile", "date", "bx", steps("height").alias("by"))
+    # collect_set leaves the NULL of an undelivered block out.
+    grouped = cut.unionByName(whole, allowMissingColumns=True).groupBy("tile", "date", "bx", "by").agg(F.collect_set("b").alias("__b"))
 
     def cells_of(band: str) -> Column:
         return F.try_element_at(F.filter("__b", lambda x: x["band"] == F.lit(band)), F.lit(1))["cells"]
@@ -189,26 +218,21 @@ def _scene_blocks(headers: DataFrame, blocks: DataFrame, pairs: DataFrame) -> Da
 
 
 def ndvi_pixels(headers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """float32 NDVI per pixel of every scene whose two bands are aligned."""
-    pairs = grid_origin(
-        scene_band_pairs(headers).withColumnRenamed("r_x0", "x0").withColumnRenamed("r_y0", "y0").withColumnRenamed("r_res", "res")
-    )
-    joined = _scene_blocks(headers, blocks, pairs)
-    info = pairs.where(F.col("aligned") & (F.col("r_block_size") == F.col("n_block_size"))).select(
-        "tile", "date", "gx0", "gy0", F.col("r_width").alias("width"), F.col("r_height").alias("height"),
-        F.col("r_block_size").alias("B"), F.col("r_nodata").alias("rnd"), F.col("n_nodata").alias("nnd"),
-    )
-    withinfo = joined.join(info, ["tile", "date"])
-    size = F.col("B") * F.col("B")
-    empty = F.array_repeat(F.lit(None).cast("int"), size)
+    """float32 NDVI of every pixel of every scene whose two bands are aligned.
+
+    The bands may be cut into blocks of different sizes.
+    """
+    pairs = scene_band_pairs(headers).where("aligned").withColumnsRenamed({f"r_{c}": c for c in ("x0", "y0", "res", "width", "height")})
+    pairs = grid_origin(pairs).withColumn("B", _common_side(F.col("r_block_size"), F.col("n_block_size")))
+    info = pairs.select("tile", "date", "gx0", "gy0", "width", "height", "B", F.col("r_nodata").alias("rnd"), F.col("n_nodata").alias("nnd"))
+    withinfo = _scene_blocks(blocks, pairs).join(info, ["tile", "date"])
+    empty = F.array_repeat(F.lit(None).cast("int"), F.col("B") * F.col("B"))
     zipped = withinfo.select(
         "tile", "date", "gx0", "gy0", "width", "height", "B", "rnd", "nnd", "bx", "by",
         F.posexplode(F.arrays_zip(F.coalesce("red", empty).alias("r"), F.coalesce("nir", empty).alias("n"))).alias("pos", "s"),
     )
     col, row = _cell_position(F.col("pos"), F.col("B"), F.col("bx"), F.col("by"))
-    present = F.col("s.r").isNotNull() | F.col("s.n").isNotNull()
-    inside = present & (col < F.col("width")) & (row < F.col("height"))
-    return zipped.where(inside).select(
+    return zipped.where((col < F.col("width")) & (row < F.col("height"))).select(
         "tile",
         "date",
         (F.col("gx0") + col).alias("gx"),

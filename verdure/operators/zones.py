@@ -12,13 +12,13 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdure.functions import geometry as geo
 from verdure.schemas import GEOM, POLYGON
+from verdure.sources.scratch import materialize
 
 WGS84 = "EPSG:4326"
 NULL_GEOMETRY = "NULL_GEOMETRY"
@@ -119,7 +119,7 @@ def _shape_facts_batch(geoms: pd.Series) -> pd.DataFrame:
 def repair_zones(zones: DataFrame) -> DataFrame:
     """Validity flag, even-odd repair and canonical shape key of each area.
 
-    Valid shapes pass unchanged. The result is persisted because validity,
+    Valid shapes pass unchanged. The result is checkpointed because validity,
     duplicates, QA and the validated table all read it.
     """
     facts = zones.withColumn("__f", _shape_facts_batch(shape_text(F.col("geom"))))
@@ -131,7 +131,7 @@ def repair_zones(zones: DataFrame) -> DataFrame:
         F.col("__f.repaired_geom").alias("repaired_geom"),
         F.col("__f.shape_key").alias("shape_key"),
     )
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(out)
 
 
 def check_zone_validity(repaired: DataFrame) -> DataFrame:
@@ -206,9 +206,10 @@ def resolve_zones(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """Match each request's text to one area by case-insensitive name prefix.
 
     A prefix test is not an equi-join, so each lowered area name is expanded
-    into its prefixes (names are short, so this multiplies rows by a small
-    bounded factor) and requests are equi-joined on the prefix. ``%`` and
-    ``_`` are ordinary characters. The chosen area is an exact
+    into its prefixes. These are reduced to one row each, with the number of
+    areas and the one to choose, before requests are equi-joined on the prefix:
+    a short text that many areas share meets one row. ``%`` and ``_`` are
+    ordinary characters. The chosen area is an exact
     (case-insensitive) match, else the matching area with the lowest id.
     """
     req = requests.select("request_id", "zone_query", F.lower(F.col("zone_query")).alias("__q"))
@@ -216,12 +217,11 @@ def resolve_zones(requests: DataFrame, zones: DataFrame) -> DataFrame:
     prefixes = named.select(
         "object_id", "__name", F.explode(F.sequence(F.lit(0), F.length("__name"))).alias("__len")
     ).select("object_id", "__name", F.expr("substring(__name, 1, __len)").alias("__q"))
-    matches = prefixes.join(req.select("request_id", "__q"), "__q")
-    best = matches.groupBy("request_id").agg(
+    best = prefixes.groupBy("__q").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.min(F.struct((F.col("__name") != F.col("__q")).alias("__inexact"), F.col("object_id"))).alias("__b"),
     )
-    out = req.join(best, "request_id", "left")
+    out = req.join(best, "__q", "left")
     return out.select(
         "request_id",
         "zone_query",

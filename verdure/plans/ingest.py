@@ -24,7 +24,8 @@ from verdure.plans import zones as pz
 from verdure.plans.rasters import raster_inventory
 from verdure.plans.spatial import raster_grids, validated_zones
 from verdure.sources import tables
-from verdure.sources.scratch import materialize
+from verdure.sources.scratch import materialize, run_folder
+from verdure.sources.sinks import append_stats, read_stats_table
 
 
 @dataclass
@@ -102,6 +103,7 @@ class Ingest:
     mosaics: DataFrame
     ndvi: DataFrame
     clipped: DataFrame
+    sizes: DataFrame
     zones: DataFrame
 
 
@@ -123,7 +125,7 @@ def ingest_plan(spark: SparkSession, root: str, items: DataFrame | None = None,
     pairs_needed = s.pairs.join(selected.select("object_id").distinct(), "object_id", "left_semi")
     masks = materialize(sp.rasterize_zones(sp.zone_grids(zones_needed, pairs_needed, raster_grids(spark, root))))
     clipped = materialize(ig.clip_to_zones(selected, checks, usable, masks, ndvi))
-    return Ingest(selected, inputs, checks, mosaics, ndvi, clipped, s.zones)
+    return Ingest(selected, inputs, checks, mosaics, ndvi, clipped, ig.area_sizes(usable, masks), s.zones)
 
 
 def check_mosaic_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -139,9 +141,20 @@ def clip_to_zones(spark: SparkSession, root: str) -> DataFrame:
     return ingest_plan(spark, root).clipped
 
 
-def zonal_stats(spark: SparkSession, root: str) -> DataFrame:
+def zonal_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """NDVI statistics of every area-month with a chosen scene.
+
+    They are also appended to the table ``park_ndvi_stats`` under ``out``, by default a new
+    folder. Area-months without a valid pixel are added to ``rejects`` beside it.
+    """
+    out = out or run_folder(spark, "zonal_stats")
     p = ingest_plan(spark, root)
-    return ig.zonal_stats(p.clipped, p.zones)
+    stats = materialize(ig.zonal_stats(p.clipped, p.zones))
+    append_stats(spark, ig.statistics_rows(stats), f"{out}/park_ndvi_stats")
+    keys = ["object_id", "year", "month"]
+    empty = p.selected.select(*keys, "date").join(stats.select(*keys), keys, "left_anti")
+    empty.withColumn("reason", F.lit("no_valid_pixels")).write.mode("append").parquet(f"{out}/rejects")
+    return stats
 
 
 def build_overviews(spark: SparkSession, root: str) -> DataFrame:
@@ -149,23 +162,33 @@ def build_overviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clip_qa(spark: SparkSession, root: str) -> DataFrame:
-    return ig.clip_qa(ingest_plan(spark, root).clipped)
+    p = ingest_plan(spark, root)
+    return ig.clip_qa(p.clipped, p.sizes)
 
 
 STEPS = ("select_scene", "mosaic", "ndvi", "clip", "zonal_stats")
 
 
-def ingest_monthly_ndvi_rows(spark: SparkSession, root: str, overwrite: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(work items, new statistics rows, rejects) of one ingest run.
+@dataclass
+class IngestRun:
+    items: DataFrame
+    pending: DataFrame
+    rejects: DataFrame
+
+
+def run_ingest(spark: SparkSession, root: str, target: str, overwrite: bool = False) -> IngestRun:
+    """Append the statistics of requested area-months to the table at ``target``.
 
     Work items are the requested area-months; those already recorded are
     skipped unless ``overwrite``. Rejects carry (object_id, year, month,
-    step, reason) for the first step that failed.
+    step, reason) for the first step that failed. A cover with a tile or band
+    missing is rejected, since its statistics would hold for a part of the
+    area only.
     """
     s = selection(spark, root)
     requests = tables.ingest_requests(spark, root)
     items = materialize(zn.work_grid(zn.resolve_zones(requests, s.zones), requests))
-    pending = zn.pending_work(items, s.zones, tables.stats_snapshot(spark, root, ["park_code", "year", "month"]), overwrite)
+    pending = materialize(zn.pending_work(items, s.zones, tables.stats_snapshot(spark, root, ["park_code", "year", "month"]), overwrite))
     p = ingest_plan(spark, root, pending, s)
     keys = ["object_id", "year", "month"]
 
@@ -173,19 +196,22 @@ def ingest_monthly_ndvi_rows(spark: SparkSession, root: str, overwrite: bool = F
     bad_mosaic = p.checks.where(F.col("error").isNotNull()).groupBy(*keys).agg(F.min("error").alias("reason")).select(
         *keys, F.lit("mosaic").alias("step"), "reason"
     )
+    complete = ig.complete_months(p.inputs)
+    partial = p.inputs.select(*keys).distinct().join(complete, keys, "left_anti").join(bad_mosaic, keys, "left_anti")
+    bad_mosaic = bad_mosaic.unionByName(partial.select(*keys, F.lit("mosaic").alias("step"), F.lit("incomplete_cover").alias("reason")))
     scene_of = p.inputs.where(F.col("path").isNotNull()).select(*keys, "scene_key").distinct()
     ndvi_gate = ig.scene_ndvi_qa(p.ndvi)
     bad_ndvi = scene_of.join(ndvi_gate.where(~F.col("passed")), "scene_key").select(
         *keys, F.lit("ndvi").alias("step"), F.lit("ndvi_qa_failed").alias("reason")
     )
     good_scenes = ndvi_gate.where(F.col("passed")).select("scene_key")
-    clipped = p.clipped.join(scene_of, keys).join(good_scenes, "scene_key", "left_semi").drop("scene_key")
-    qa = ig.clip_qa(clipped)
+    clipped = p.clipped.join(scene_of.join(complete, keys, "left_semi"), keys).join(good_scenes, "scene_key", "left_semi").drop("scene_key")
+    qa = materialize(ig.clip_qa(clipped, p.sizes))
     attempted = p.selected.select(*keys).join(bad_mosaic.select(*keys), keys, "left_anti").join(bad_ndvi.select(*keys), keys, "left_anti")
     no_clip = attempted.join(qa.select(*keys), keys, "left_anti").select(*keys, F.lit("clip").alias("step"), F.lit("no_overlap").alias("reason"))
     bad_clip = qa.where(~F.col("passed")).select(*keys, F.lit("clip").alias("step"), F.lit("clip_qa_failed").alias("reason"))
     passed = clipped.join(qa.where(F.col("passed")).select(*keys), keys, "left_semi")
-    stats = ig.zonal_stats(passed, p.zones)
+    stats = materialize(ig.zonal_stats(passed, p.zones))
     no_valid = qa.where(F.col("passed")).select(*keys).join(stats.select(*keys), keys, "left_anti").select(
         *keys, F.lit("zonal_stats").alias("step"), F.lit("no_valid_pixels").alias("reason")
     )
@@ -194,24 +220,26 @@ def ingest_monthly_ndvi_rows(spark: SparkSession, root: str, overwrite: bool = F
     first = rejects.groupBy(*keys).agg(F.min(F.struct(order.alias("o"), "step", "reason")).alias("__r")).select(
         *keys, F.col("__r.step").alias("step"), F.col("__r.reason").alias("reason")
     )
-    return items, materialize(ig.statistics_rows(stats)), materialize(first)
+    append_stats(spark, ig.statistics_rows(stats), target)
+    return IngestRun(items, pending, materialize(first))
 
 
-def ingest_monthly_ndvi(spark: SparkSession, root: str) -> DataFrame:
-    """New statistics rows of the requested, not yet recorded area-months."""
-    return ingest_monthly_ndvi_rows(spark, root)[1]
+def ingest_monthly_ndvi(spark: SparkSession, root: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
+    """The statistics table at ``target``, by default a new one, after one ingest run."""
+    target = target or f"{run_folder(spark, 'ingest')}/park_ndvi_stats"
+    run_ingest(spark, root, target, overwrite)
+    return read_stats_table(spark, target)
 
 
 def reingest_monthly_ndvi(spark: SparkSession, root: str) -> DataFrame:
     """Statistics rows of every requested area-month, recorded or not (overwrite)."""
-    return ingest_monthly_ndvi_rows(spark, root, overwrite=True)[1]
+    return ingest_monthly_ndvi(spark, root, overwrite=True)
 
 
-def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per requested area-month: added, skipped or failed, with the failing step."""
-    items, stats, rejects = ingest_monthly_ndvi_rows(spark, root)
-    zones = validated_zones(spark, root)
-    pending = zn.pending_work(items, zones, tables.stats_snapshot(spark, root, ["park_code", "year", "month"]))
+def ingest_run_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per requested area-month of one ingest run: added, skipped or failed, with the failing step."""
+    run = run_ingest(spark, root, target or f"{run_folder(spark, 'ingest')}/park_ndvi_stats")
+    items, pending, rejects = run.items, run.pending, run.rejects
     keys = ["object_id", "year", "month"]
     added = items.select(*keys).join(rejects.select(*keys), keys, "left_anti").join(pending.select(*keys), keys, "left_semi")
     report = (

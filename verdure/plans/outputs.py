@@ -6,22 +6,15 @@ Each run writes under a fresh folder inside the shared checkpoint folder
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from verdure.schemas import STATS_COLUMNS
 from verdure.sources import sinks, tables
-from verdure.sources.scratch import scratch_root
+from verdure.sources.scratch import run_folder
 from verdure.streaming.scenes import run_scene_metadata_stream
 from verdure.streaming.zonal import run_incremental_zonal_stats
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A folder no other run uses, inside the shared checkpoint folder."""
-    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def append_stats(spark: SparkSession, root: str) -> DataFrame:
     """Load the statistics snapshot into an empty table twice; the second load adds nothing."""
     target = f"{run_folder(spark, 'append_stats')}/park_ndvi_stats"

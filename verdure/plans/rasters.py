@@ -127,24 +127,24 @@ WHERE r.band = 'B04' AND n.band = 'B08' AND r.date IS NOT NULL
 CHECK_BAND_ALIGNMENT_SQL = f"SELECT tile, date, aligned FROM ({_PAIRS_SQL})"
 
 NDVI_PIXELS_SQL = f"""
-WITH p AS (SELECT * FROM ({_PAIRS_SQL}) WHERE aligned AND r_bs = n_bs),
+WITH p AS (SELECT * FROM ({_PAIRS_SQL}) WHERE aligned),
 b AS (SELECT DISTINCT path, bx, "by", cells FROM band_blocks),
-px AS (
-  SELECT b.path, b.bx, b."by", unnest(range(0, len(b.cells))) AS pos, unnest(b.cells) AS v FROM b),
-r AS (SELECT p.tile, p.date, px.bx, px."by", px.pos, px.v FROM px JOIN p ON px.path = p.r_path),
-n AS (SELECT p.tile, p.date, px.bx, px."by", px.pos, px.v FROM px JOIN p ON px.path = p.n_path),
-j AS (SELECT coalesce(r.tile, n.tile) AS tile, coalesce(r.date, n.date) AS date, coalesce(r.bx, n.bx) AS bx,
-             coalesce(r."by", n."by") AS "by", coalesce(r.pos, n.pos) AS pos, r.v AS rv, n.v AS nv
-      FROM r FULL OUTER JOIN n ON r.tile = n.tile AND r.date = n.date AND r.bx = n.bx AND r."by" = n."by" AND r.pos = n.pos)
-SELECT j.tile, j.date,
-       CAST(floor(p.x0 / p.res + 0.5) AS BIGINT) + j.bx * p.r_bs + j.pos % p.r_bs AS gx,
-       CAST(floor(-p.y0 / p.res + 0.5) AS BIGINT) + j."by" * p.r_bs + j.pos // p.r_bs AS gy,
-       CASE WHEN rv IS NULL OR nv IS NULL THEN NULL
-            WHEN p.rnd IS NOT NULL AND p.nnd IS NOT NULL AND (rv = p.rnd OR nv = p.nnd) THEN NULL
-            WHEN rv + nv = 0 THEN NULL
-            ELSE (CAST(nv AS FLOAT) - CAST(rv AS FLOAT)) / (CAST(nv AS FLOAT) + CAST(rv AS FLOAT)) END AS ndvi
-FROM j JOIN p ON j.tile = p.tile AND j.date = p.date
-WHERE (rv IS NOT NULL OR nv IS NOT NULL) AND j.bx * p.r_bs + j.pos % p.r_bs < p.width AND j."by" * p.r_bs + j.pos // p.r_bs < p.height
+h AS (SELECT DISTINCT path, block_size AS bs FROM band_headers),
+cell AS (
+  SELECT b.path, b.bx, b."by", h.bs, unnest(range(0, len(b.cells))) AS pos, unnest(b.cells) AS v FROM b JOIN h ON b.path = h.path),
+px AS (SELECT path, bx * bs + pos % bs AS px_col, "by" * bs + pos // bs AS px_row, v FROM cell WHERE v IS NOT NULL),
+line AS (SELECT *, unnest(range(0, height)) AS px_row FROM p),
+g AS (SELECT *, unnest(range(0, width)) AS px_col FROM line)
+SELECT g.tile, g.date,
+       CAST(floor(g.x0 / g.res + 0.5) AS BIGINT) + g.px_col AS gx,
+       CAST(floor(-g.y0 / g.res + 0.5) AS BIGINT) + g.px_row AS gy,
+       CASE WHEN r.v IS NULL OR n.v IS NULL THEN NULL
+            WHEN g.rnd IS NOT NULL AND g.nnd IS NOT NULL AND (r.v = g.rnd OR n.v = g.nnd) THEN NULL
+            WHEN r.v + n.v = 0 THEN NULL
+            ELSE (CAST(n.v AS FLOAT) - CAST(r.v AS FLOAT)) / (CAST(n.v AS FLOAT) + CAST(r.v AS FLOAT)) END AS ndvi
+FROM g
+LEFT JOIN px r ON r.path = g.r_path AND r.px_col = g.px_col AND r.px_row = g.px_row
+LEFT JOIN px n ON n.path = g.n_path AND n.px_col = g.px_col AND n.px_row = g.px_row
 """
 
 NDVI_QA_SQL = f"""

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from verdure.operators import rasters as rs
 from verdure.operators import spatial as sp
-from verdure.plans.zones import prepare_zones, read_tile_index
+from verdure.plans.zones import passing_zones, read_tile_index
 from verdure.sources import tables
 from verdure.sources.scratch import materialize
 
 
 def validated_zones(spark: SparkSession, root: str) -> DataFrame:
     """Validated areas with their bounding boxes, written once to the checkpoint folder."""
-    return materialize(prepare_zones(spark, root).withColumn("bbox", sp.bbox_of(F.col("geom"))))
+    return materialize(passing_zones(spark, root).withColumn("bbox", sp.bbox_of(F.col("geom"))))
 
 
 def zone_tile_join(spark: SparkSession, root: str) -> DataFrame:

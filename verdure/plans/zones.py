@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from verdure.functions import projection as pj
 from verdure.operators import zones as zn
 from verdure.sources import tables
+from verdure.sources.scratch import run_folder
 
 
 def read_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -45,11 +46,17 @@ def zone_qa_failures(spark: SparkSession, root: str) -> DataFrame:
     return _qa(spark, root)[1]
 
 
-def prepare_zones(spark: SparkSession, root: str) -> DataFrame:
+def passing_zones(spark: SparkSession, root: str) -> DataFrame:
     """Validated areas: repaired shapes of areas that pass every QA check."""
     return _qa(spark, root)[2]
 
 
+def prepare_zones(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the four boundary QA tables under ``out``, by default a new folder; return the validated areas."""
+    paths = publish_zone_qa(spark, root, out or run_folder(spark, "zones"))
+    return spark.read.parquet(paths["validated"])
+
+
 def zone_qa_metrics(spark: SparkSession, root: str) -> DataFrame:
     repaired, failures, validated = _qa(spark, root)
     return zn.zone_qa_metrics(tables.read_table(spark, root, "boundaries", ["object_id"]), repaired, validated, failures)
@@ -91,7 +98,7 @@ def search_zones(spark: SparkSession, root: str, text: str = "la") -> DataFrame:
 
 
 def resolve_zones(spark: SparkSession, root: str) -> DataFrame:
-    return zn.resolve_zones(tables.ingest_requests(spark, root), prepare_zones(spark, root))
+    return zn.resolve_zones(tables.ingest_requests(spark, root), passing_zones(spark, root))
 
 
 def work_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +108,7 @@ def work_grid(spark: SparkSession, root: str) -> DataFrame:
 def pending_work(spark: SparkSession, root: str, overwrite: bool = False) -> DataFrame:
     return zn.pending_work(
         work_grid(spark, root),
-        prepare_zones(spark, root),
+        passing_zones(spark, root),
         tables.stats_snapshot(spark, root, ["park_code", "year", "month"]),
         overwrite,
     )

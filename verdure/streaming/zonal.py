@@ -2,8 +2,8 @@
 
 The band-header table is read as a file stream with ``availableNow``. Each
 micro-batch names newly arrived rasters; the area-months whose chosen scene
-uses any of them are run through the mosaic-to-statistics chain, and the
-rows are appended with the once-only rule of the statistics table (an
+uses any of them are run through the mosaic-to-statistics chain once every
+tile of their cover has both bands; until then they wait. The rows are appended with the once-only rule of the statistics table (an
 anti-join on ``source_raster``), so a replayed batch adds nothing. Whole
 rasters arrive in one batch, never parts of one, because a header row is the
 unit the stream takes.
@@ -38,12 +38,9 @@ def run_incremental_zonal_stats(
         new_paths = batch.select("path").distinct()
         chosen = pi.chosen_scenes(selection)
         headers = rs.parsed_headers(tables.band_headers(spark, root))
-        touched = (
-            ig.mosaic_inputs(chosen, headers)
-            .join(new_paths, "path", "left_semi")
-            .select("object_id", "year", "month")
-            .distinct()
-        )
+        keys = ["object_id", "year", "month"]
+        inputs = ig.mosaic_inputs(chosen, headers)
+        touched = inputs.join(new_paths, "path", "left_semi").select(*keys).distinct().join(ig.complete_months(inputs), keys, "left_semi")
         if touched.isEmpty():
             return
         plan = pi.ingest_plan(spark, root, touched, selection)
