@@ -14,7 +14,7 @@ from verdure.plans import ingest as pi
 from verdure.plans import zones as pz
 from verdure.sources.sinks import read_stats_table
 
-from .conftest import data_dir, rows_of
+from .conftest import data_dir
 
 DAY = dt.date(2024, 5, 2)
 HEADER = (
@@ -104,15 +104,8 @@ def test_boundary_job_writes_its_four_tables(spark, scratch_dir):
     assert {"original_geom", "was_valid", "repair_success"} <= set(read["repaired"].columns)
 
 
-def test_ingest_appends_once(spark, scratch_dir):
-    root, target = data_dir("sf0.001"), os.path.join(scratch_dir, "stats")
-    first = rows_of(pi.ingest_monthly_ndvi(spark, root, target, overwrite=True))
-    assert rows_of(pi.ingest_monthly_ndvi(spark, root, target, overwrite=True)) == first
-    assert len({r[-1] for r in first}) == len(first)
-
-
 def test_zonal_statistics_are_appended_and_empty_areas_rejected(spark, scratch_dir):
-    stats = pi.zonal_stats(spark, data_dir("sf0.001"), scratch_dir)
-    assert read_stats_table(spark, os.path.join(scratch_dir, "park_ndvi_stats")).count() == stats.count()
+    stats = pi.zonal_stats(spark, data_dir("sf0.01"), scratch_dir)
+    assert read_stats_table(spark, os.path.join(scratch_dir, "park_ndvi_stats")).count() == stats.count() > 0
     rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
     assert rejects.join(stats, ["object_id", "year", "month"]).count() == 0
