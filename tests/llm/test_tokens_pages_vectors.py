@@ -112,6 +112,18 @@ def test_vector_groups(spark, vectors):
     assert all(got[5000 + i].n_links == 0 and got[5000 + i].kept for i in range(5))
 
 
+def test_large_groups_that_are_linked_are_one(spark):
+    """Made-up vectors: pairs of groups of 40 near copies, with a cosine of about 0.92 across."""
+    rng, rows = np.random.default_rng(5), []
+    for _ in range(4):
+        one, side = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+        for centre in (one, 0.92 * one + np.sqrt(1 - 0.92**2) * side):
+            rows += [centre + rng.standard_normal(64) * 0.002 for _ in range(40)]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    for r in near_vectors(table).collect():
+        assert (r.component_id, r.n_links) == (r.vec_id // 80 * 80, 79)
+
+
 def test_nearest_recall_and_scores(spark, vectors):
     good, rows = vectors
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
