@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdure.llm.html_text import extract_text
+from verdure.llm.lexical import ranked_search
 from verdure.llm.mixing import mix_sources
 from verdure.llm.near_vectors import near_vectors
 from verdure.llm.nearest import nearest
@@ -16,6 +17,8 @@ from verdure.llm.quality import rate_quality
 from verdure.llm.repeats import without_repeats
 from verdure.llm.sharding import shard_by_bytes
 from verdure.llm.simhash import near_duplicates
+from verdure.llm.spelling import spelling_forms, word_counts
+from verdure.llm.top_products import top_products
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +84,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a digest of the rest."""
     cut = without_repeats(_table(spark, root, "documents"), digest=True)
     return cut.select("doc_id", "n_words", "n_removed", F.col("kept").alias("kept_sha256"))
+
+
+def vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product for every twentieth one."""
+    vectors = _table(spark, root, "embeddings")
+    return top_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The common form of each word of all documents, some of which lose a letter first."""
+    return spelling_forms(word_counts(_table(spark, root, "documents"), every=31))
+
+
+def item_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
