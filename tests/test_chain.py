@@ -151,7 +151,7 @@ def test_clip_and_zonal_stats_match_brute_force(chain):
     for (oid, y, m, _, _), v in want.items():
         if v is not None and v >= -0.4:
             groups.setdefault((oid, y, m), []).append(v)
-    stats = {(r["object_id"], r["year"], r["month"]): r for r in ig.zonal_stats(plan.clipped, plan.zones).collect()}
+    stats = {(r["object_id"], r["year"], r["month"]): r for r in ig.zonal_stats(plan.clips, plan.zones).collect()}
     assert stats.keys() == groups.keys()
     for key, values in groups.items():
         a = np.array(values)

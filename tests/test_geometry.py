@@ -199,6 +199,7 @@ def test_zonal_stats_drop_low_and_missing_values(spark):
         [(1, 2024, 6, dt.date(2024, 6, 5), i, 0, v) for i, v in enumerate([0.25, 0.5, 0.75, -0.5, None])],
         "object_id long, year int, month int, date date, gx long, gy long, ndvi float",
     )
+    clipped = clipped.withColumn("spans", F.array(F.struct("gy", "gx", F.array("ndvi").alias("ndvi"))))
     zones = spark.createDataFrame([(1, "Z", "Zone")], "object_id long, park_code string, park_name string")
     row = ig.zonal_stats(clipped, zones).first()
     assert (row["mean_ndvi"], row["min_ndvi"], row["max_ndvi"], row["valid_pixels"]) == (pytest.approx(0.5), 0.25, 0.75, 3)

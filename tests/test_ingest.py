@@ -9,9 +9,14 @@ import pytest
 
 from verdure.operators import ingest as ig
 from verdure.operators import rasters as rs
+from verdure.operators import scenes as sc
+from verdure.operators import spatial as sp
 from verdure.operators import zones as zn
+from verdure.operators.mosaics import mosaic_blocks, mosaic_pixels
 from verdure.plans import ingest as pi
 from verdure.plans import zones as pz
+from verdure.schemas import GEOM
+from verdure.sources.blocks import store_mosaics, stored_blocks, stored_rasters
 from verdure.sources.sinks import read_stats_table
 
 from .conftest import data_dir
@@ -72,9 +77,9 @@ def test_a_cover_is_complete_once_its_last_band_arrives(spark):
 
 def test_clip_share_counts_the_area_outside_the_mosaic(spark):
     inputs = spark.createDataFrame([(1, 2024, 5, "a", 32631, 10.0)], "object_id long, year int, month int, path string, epsg int, res double")
-    masks = spark.createDataFrame([(1, 32631, 10.0, x, 0) for x in range(20)], "object_id long, epsg int, res double, gx long, gy long")
+    spans = spark.createDataFrame([(1, 32631, 10.0, 0, 0, 14), (1, 32631, 10.0, 0, 15, 19)], "object_id long, epsg int, res double, gy long, c0 long, c1 long")
     clipped = spark.createDataFrame([(1, 2024, 5, DAY, 0, 0, 0.5)], "object_id long, year int, month int, date date, gx long, gy long, ndvi float")
-    row = ig.clip_qa(clipped, ig.area_sizes(inputs, masks)).first()
+    row = ig.clip_qa(clipped, ig.area_sizes(inputs, spans)).first()
     assert row["nodata_pct_inside"] == 95.0 and row["valid_pixels"] == 1 and not row["passed"]
 
 
@@ -109,3 +114,53 @@ def test_zonal_statistics_are_appended_and_empty_areas_rejected(spark, scratch_d
     assert read_stats_table(spark, os.path.join(scratch_dir, "park_ndvi_stats")).count() == stats.count() > 0
     rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
     assert rejects.join(stats, ["object_id", "year", "month"]).count() == 0
+
+
+def test_an_area_of_fifty_tiles_gets_a_scene_from_a_day_that_covers_it(spark):
+    """Unit strips side by side, and two wide footprints that together cover them all."""
+    rect = lambda *at: [[float(at[i]), float(at[j])] for i, j in ((0, 1), (2, 1), (2, 3), (0, 3), (0, 1))]
+    tiles = {f"S{i:02d}": rect(i, -1, i + 1, 2) for i in range(48)} | {"LEFT": rect(-1, -1, 30, 2), "REST": rect(29, -1, 49, 2)}
+    geom = GEOM.simpleString()
+    projected = spark.createDataFrame(
+        [(1, name, 0, [[rect(0, 0, 48, 1)]], [[ring]]) for name, ring in tiles.items()] + [(2, "LEFT", 0, [[rect(0, 0, 1, 1)]], [[tiles["LEFT"]]])],
+        f"object_id long, tile string, epsg int, zone_xy {geom}, tile_xy {geom}",
+    )
+    large = sp.large_areas(projected, sp.tile_overlap_area(projected))
+    days = [(t, dt.date(2024, 5, 1), 10.0, True) for t in tiles if t != "S40" and t != "REST"]  # a gap at S40
+    days += [(t, dt.date(2024, 5, 2), 40.0, True) for t in ("LEFT", "REST", "S03")]
+    days += [(t, dt.date(2024, 5, 3), 1.0, t != "REST") for t in ("LEFT", "REST")]  # one can't be read
+    days += [(t, dt.date(2024, 6, 3), 170.0, True) for t in ("LEFT", "REST")]  # too cloudy
+    scores = spark.createDataFrame(days, "tile string, date date, score double, readable boolean")
+    got = sc.select_large_scenes(large, scores).collect()
+    assert [(r["object_id"], r["month"], sorted(r["tiles"]), r["date"].day, r["score"]) for r in got] == [(1, 5, ["LEFT", "REST"], 2, 40.0)]
+
+
+def test_stored_rasters_are_merged_once_and_again_after_a_late_delivery(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    names = [f"{tile}_2024_5_2_{band}.tif" for tile in ("31UAA", "31UAB") for band in ("B04", "B08")]
+    headers = spark.createDataFrame([_header(n, 2, 2, 1) for n in names[:2]] + [(names[2], 32631, 110.0, 200.0, 10.0, 2, 1, 1, "uint16", None, 2), _header(names[3], 2, 2, 1)], HEADER)
+    values = {names[0]: [[1000, None]], names[1]: [[3000, 500]], names[2]: [[7, 9]], names[3]: [[1, 1]]}
+    blocks = spark.createDataFrame([b for n in names for b in _blocks(n, values[n], 2)], "path string, bx int, by int, cells array<int>")
+    inputs = lambda n: spark.createDataFrame([("2024-05-02|31UAA", p[-7:-4], p, None) for p in names[:n]], "scene_key string, band string, path string, nodata double")
+    read = lambda n: {r["band"]: tuple(r)[2:] for r in stored_rasters(spark, store, inputs(n)).collect()}
+    assert [store_mosaics(spark, store, inputs(2), headers, blocks) for _ in range(2)] == [1, 0]
+    assert read(2) == {"B04": (2, 1, 1000.0, 1000.0, 1000.0), "B08": (2, 2, 500.0, 3000.0, 1750.0), "NDVI": (2, 1, 0.5, 0.5, 0.5)}
+    assert store_mosaics(spark, store, inputs(3), headers, blocks) == 1
+    # The late red raster reaches one pixel further, so the bands no longer cover the same pixels.
+    assert read(3) == {"B04": (3, 3, 7.0, 1000.0, pytest.approx(1016 / 3)), "B08": (2, 2, 500.0, 3000.0, 1750.0)}
+    assert stored_blocks(spark, store, inputs(3)).count() == 1 == stored_blocks(spark, store, inputs(2)).count()
+
+
+def test_only_blocks_under_an_area_are_merged_and_large_ones_are_cut(spark):
+    names = ["31UAA_2024_5_2_B04.tif", "31UAA_2024_5_2_B08.tif"]
+    size = 300
+    headers = spark.createDataFrame([(n, 32631, -50.0, 30.0, 1.0, size, size, 1, "uint16", None, size) for n in names], HEADER)
+    cells = [[(r * size + c) % 60000 + 1 for r in range(size) for c in range(size)], [60000] * size * size]
+    blocks = spark.createDataFrame([(n, 0, 0, c) for n, c in zip(names, cells)], "path string, bx int, by int, cells array<int>")
+    inputs = spark.createDataFrame([("s", n[-7:-4], n, None) for n in names], "scene_key string, band string, path string, nodata double")
+    merged = mosaic_blocks(inputs, headers, blocks)
+    got = {(r["gx"], r["gy"]): (r["red"], r["nir"]) for r in mosaic_pixels(merged).collect()}
+    assert got == {(c - 50, r - 30): ((r * size + c) % 60000 + 1, 60000) for r in range(size) for c in range(size)}
+    assert merged.count() == 6
+    wanted = spark.createDataFrame([("s", -1, 0)], "scene_key string, bx long, by long")
+    assert mosaic_blocks(inputs, headers, blocks, wanted).select("bx", "by").collect() == [(-1, 0)]

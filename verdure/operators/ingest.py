@@ -2,25 +2,22 @@
 
 Many areas choose the same scene (a busy tile under many small areas), and
 the mosaic depends only on the input files, so mosaics are built once per
-*scene set*, the chosen tile list and day, and areas join to their scene
-set's pixels only through their own rasterised masks. Both bands of a scene
-set are mosaicked in the same group-by on the pixel key, which also pairs red
-with near infrared, so the pixel data is shuffled once.
+*scene set*, the chosen tile list and day. Areas reach their scene set's blocks
+only through their own rows of pixels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdure.operators.rasters import MAX_NODATA_PCT, NDVI_LIMIT, band_pixels, ndvi_value
+from verdure.operators.mosaics import BLOCK_KEY, SIDE, mosaic_blocks, mosaic_pixels
+from verdure.operators.rasters import MAX_NODATA_PCT, NDVI_LIMIT
 from verdure.schemas import BANDS, NIR, RED
 
 # Pixels below this NDVI are sensor artefacts and stay out of the statistics.
 STATS_FLOOR = -0.4
 OVERVIEW_LEVELS = (2, 4, 8, 16)
-# Shifts a signed 32-bit sample to a non-negative one.
-SAMPLE_OFFSET = 1 << 31
 
 
 def scene_key(tiles: Column, date: Column) -> Column:
@@ -74,37 +71,8 @@ def complete_months(inputs: DataFrame) -> DataFrame:
 
 
 def scene_mosaics(inputs: DataFrame, headers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Both band mosaics of every scene set, one row per pixel of any input.
-
-    A sample is valid when it is not NULL and differs from its raster's
-    declared nodata (0 when none is declared); per band the valid sample of
-    the first input by path wins. ``red``/``nir`` are NULL where no input of
-    that band is valid; ``has_red``/``has_nir`` tell whether the pixel lies in
-    an input of that band at all.
-    """
-    sets = inputs.select("scene_key", "band", "path", "nodata").distinct()
-    # Inputs of a scene set and band, numbered by path: a handful of rows each.
-    order = Window.partitionBy("scene_key", "band").orderBy("path")
-    sets = sets.withColumn("__rank", F.dense_rank().over(order))
-    needed = headers.join(sets.select("path").distinct(), "path", "left_semi")
-    px = band_pixels(needed, blocks.join(sets.select("path").distinct(), "path", "left_semi"))
-    tagged = px.join(sets, "path")
-    valid = F.col("value").isNotNull() & (F.col("value").cast("double") != F.coalesce(F.col("nodata"), F.lit(0.0)))
-    # A valid sample as one long: input rank above, the 32-bit sample below, so
-    # the smallest code is the first input's sample and the aggregate stays a
-    # fixed-width hash aggregate. Repeated blocks give repeated codes.
-    code = F.shiftleft(F.col("__rank").cast("long"), 32) + (F.col("value").cast("long") + F.lit(SAMPLE_OFFSET))
-
-    def first_valid(band: str) -> Column:
-        best = F.min(F.when((F.col("band") == band) & valid, code))
-        return (best.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(SAMPLE_OFFSET)).cast("int")
-
-    return tagged.groupBy("scene_key", "epsg", "res", "gx", "gy").agg(
-        first_valid(RED).alias("red"),
-        first_valid(NIR).alias("nir"),
-        F.max((F.col("band") == RED).cast("int")).cast("boolean").alias("has_red"),
-        F.max((F.col("band") == NIR).cast("int")).cast("boolean").alias("has_nir"),
-    )
+    """Both band mosaics of every scene set (see :func:`mosaic_blocks`), one row per pixel of any input."""
+    return mosaic_pixels(mosaic_blocks(inputs, headers, blocks))
 
 
 def mosaic_bands(mosaics: DataFrame, inputs: DataFrame) -> DataFrame:
@@ -117,30 +85,43 @@ def mosaic_bands(mosaics: DataFrame, inputs: DataFrame) -> DataFrame:
     )
 
 
-def scene_ndvi(mosaics: DataFrame) -> DataFrame:
-    """NDVI of a scene set's mosaicked bands; NULL when either is missing or the sum is 0."""
-    none = F.lit(None).cast("double")
-    return mosaics.select("scene_key", "epsg", "res", "gx", "gy", ndvi_value(F.col("red"), F.col("nir"), none, none).alias("ndvi"))
+def clip_months(selected: DataFrame, checks: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Scene set and grid of each area-month whose two band checks passed."""
+    keys = ["object_id", "year", "month"]
+    ok = checks.where(F.col("error").isNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") == len(BANDS))
+    grid = inputs.where(F.col("path").isNotNull()).groupBy(*keys).agg(
+        F.first("scene_key").alias("scene_key"), F.first("epsg").alias("epsg"), F.first("res").alias("res")
+    )
+    return selected.select(*keys, "date").join(ok.select(*keys), keys).join(grid, keys)
+
+
+def area_blocks(spans: DataFrame) -> DataFrame:
+    """The rows of pixels of each area in every block of the grid, as ``rows`` of (gy, first, last)."""
+    cut = spans.withColumn("bx", F.explode(F.sequence(F.floor(F.col("c0") / SIDE), F.floor(F.col("c1") / SIDE))))
+    part = F.struct("gy", F.greatest("c0", F.col("bx") * SIDE).alias("first"), F.least("c1", F.col("bx") * SIDE + SIDE - 1).alias("last"))
+    return cut.groupBy("object_id", "epsg", "res", "bx", F.floor(F.col("gy") / SIDE).alias("by")).agg(F.collect_list(part).alias("rows"))
 
 
-def clip_to_zones(selected: DataFrame, checks: DataFrame, inputs: DataFrame, masks: DataFrame, ndvi: DataFrame) -> DataFrame:
-    """NDVI of each area-month's mosaic at the pixels the area touches.
+def clip_to_zones(months: DataFrame, areas: DataFrame, blocks: DataFrame) -> DataFrame:
+    """NDVI of each area-month's mosaic under the area, one row per grid block.
 
-    Only area-months whose two band checks passed are clipped. The area's
-    mask on the mosaic's grid is joined to the scene set's NDVI on the pixel.
+    ``areas`` are :func:`area_blocks`; only mosaic blocks under an area are read. ``spans``
+    holds rows of pixels: ``gy``, the first ``gx`` and the values, NaN outside the mosaic.
     """
-    ok = checks.where(F.col("error").isNull()).groupBy("object_id", "year", "month").agg(F.count(F.lit(1)).alias("__n")).where(
-        F.col("__n") == len(BANDS)
-    )
-    grid = inputs.where(F.col("path").isNotNull()).groupBy("object_id", "year", "month").agg(
-        F.first("scene_key").alias("scene_key"), F.first("epsg").alias("epsg"), F.first("res").alias("res")
-    )
-    months = selected.select("object_id", "year", "month", "date").join(ok.select("object_id", "year", "month"), ["object_id", "year", "month"]).join(
-        grid, ["object_id", "year", "month"]
-    )
-    area_px = masks.join(months, ["object_id", "epsg", "res"])
-    clipped = area_px.join(ndvi, ["scene_key", "epsg", "res", "gx", "gy"])
-    return clipped.select("object_id", "year", "month", "date", "gx", "gy", "ndvi")
+    under = areas.join(months, ["object_id", "epsg", "res"]).join(blocks.select(*BLOCK_KEY, "ndvi"), BLOCK_KEY)
+
+    def values(row: Column) -> Column:
+        start = (row["gy"] - F.col("by") * SIDE) * SIDE + row["first"] - F.col("bx") * SIDE
+        return F.struct(row["gy"].alias("gy"), row["first"].alias("gx"), F.slice("ndvi", (start + 1).cast("int"), (row["last"] - row["first"] + 1).cast("int")).alias("ndvi"))
+
+    return under.select("object_id", "year", "month", "date", F.transform("rows", values).alias("spans"))
+
+
+def clipped_pixels(clips: DataFrame) -> DataFrame:
+    """Clipped NDVI as one row per pixel of the area that lies in the mosaic."""
+    rows = clips.select("object_id", "year", "month", "date", F.explode("spans").alias("s"))
+    cells = rows.select("object_id", "year", "month", "date", "s.gx", "s.gy", F.posexplode("s.ndvi").alias("at", "ndvi"))
+    return cells.where("ndvi IS NULL OR NOT isnan(ndvi)").select("object_id", "year", "month", "date", (F.col("gx") + F.col("at")).alias("gx"), "gy", "ndvi")
 
 
 def statistics_pixels(clipped: DataFrame, floor: float = STATS_FLOOR) -> DataFrame:
@@ -149,16 +130,24 @@ def statistics_pixels(clipped: DataFrame, floor: float = STATS_FLOOR) -> DataFra
     return clipped.where(F.col("ndvi").isNotNull() & (v >= F.lit(float(floor)))).withColumn("v", v)
 
 
-def zonal_stats(clipped: DataFrame, zones: DataFrame) -> DataFrame:
-    """Mean, population std, min, max and count of valid NDVI per area and month."""
-    stats = statistics_pixels(clipped).groupBy("object_id", "year", "month").agg(
-        F.first("date").alias("date"),
-        F.avg("v").alias("mean_ndvi"),
-        F.stddev_pop("v").alias("std_ndvi"),
-        F.min("v").alias("min_ndvi"),
-        F.max("v").alias("max_ndvi"),
-        F.count(F.lit(1)).alias("valid_pixels"),
-    )
+def zonal_stats(clips: DataFrame, zones: DataFrame, floor: float = STATS_FLOOR) -> DataFrame:
+    """Mean, population std, min, max and count of valid NDVI per area and month.
+
+    Each block of ``clips`` is reduced to its count, mean, squared deviations and extremes,
+    and these few figures are merged per area, so no pixel becomes a row.
+    """
+    keys = ["object_id", "year", "month"]
+    wide = F.transform(F.flatten(F.transform("spans", lambda s: s["ndvi"])), lambda v: v.cast("double"))
+    valid = clips.select(*keys, "date", F.filter(wide, lambda v: (v >= F.lit(float(floor))) & ~F.isnan(v)).alias("v")).where(F.size("v") > 0)
+    total = lambda values, of: F.aggregate(values, F.lit(0.0), lambda a, x: a + of(x))
+    means = valid.withColumns({"n": F.size("v").cast("long"), "mean": total("v", lambda x: x) / F.size("v")})
+    blocks = means.select(*keys, "date", F.struct("n", "mean", total("v", lambda x: F.pow(x - F.col("mean"), 2)).alias("off")).alias("b"), F.array_min("v").alias("low"), F.array_max("v").alias("high"))
+    merged = blocks.groupBy(*keys).agg(
+        F.first("date").alias("date"), F.collect_list("b").alias("b"), F.min("low").alias("min_ndvi"), F.max("high").alias("max_ndvi"), F.sum("b.n").alias("valid_pixels")
+    )
+    merged = merged.withColumn("mean_ndvi", total("b", lambda x: x["n"] * x["mean"]) / F.col("valid_pixels"))
+    spread = total("b", lambda x: x["off"] + x["n"] * F.pow(x["mean"] - F.col("mean_ndvi"), 2))
+    stats = merged.withColumn("std_ndvi", F.sqrt(spread / F.col("valid_pixels")))
     named = stats.join(zones.select("object_id", "park_code", "park_name"), "object_id")
     return named.select(
         "object_id", "park_code", "park_name", "date", "year", "month", "mean_ndvi", "std_ndvi", "min_ndvi", "max_ndvi", "valid_pixels"
@@ -202,7 +191,7 @@ def build_overviews(clipped: DataFrame, levels: tuple[int, ...] = OVERVIEW_LEVEL
     ).agg(F.avg(F.col("ndvi").cast("double")).alias("value"))
 
 
-def area_sizes(inputs: DataFrame, masks: DataFrame) -> DataFrame:
+def area_sizes(inputs: DataFrame, spans: DataFrame) -> DataFrame:
     """Pixels of each area and of its bounding rectangle on the grid of its month's mosaic.
 
     All of the area counts, whether the mosaic covers it or not.
@@ -210,9 +199,9 @@ def area_sizes(inputs: DataFrame, masks: DataFrame) -> DataFrame:
     grids = inputs.where(F.col("path").isNotNull()).groupBy("object_id", "year", "month").agg(
         F.first("epsg").alias("epsg"), F.first("res").alias("res")
     )
-    sizes = masks.groupBy("object_id", "epsg", "res").agg(
-        F.count(F.lit(1)).alias("area_pixels"),
-        ((F.max("gx") - F.min("gx") + 1) * (F.max("gy") - F.min("gy") + 1)).alias("window_pixels"),
+    sizes = spans.groupBy("object_id", "epsg", "res").agg(
+        F.sum(F.col("c1") - F.col("c0") + 1).alias("area_pixels"),
+        ((F.max("c1") - F.min("c0") + 1) * (F.max("gy") - F.min("gy") + 1)).alias("window_pixels"),
     )
     return grids.join(sizes, ["object_id", "epsg", "res"]).select("object_id", "year", "month", "area_pixels", "window_pixels")
 
@@ -240,12 +229,9 @@ def clip_qa(clipped: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def scene_ndvi_qa(ndvi: DataFrame) -> DataFrame:
-    """The NDVI gate over each scene set's whole mosaic, before clipping."""
-    v = F.col("ndvi").cast("double")
-    s = ndvi.groupBy("scene_key").agg(
-        F.min(v).alias("min"), F.max(v).alias("max"), F.count(v).alias("__valid"), F.count(F.lit(1)).alias("__total")
-    )
-    pct = 100.0 * (F.col("__total") - F.col("__valid")) / F.col("__total")
-    passed = ~((F.col("__valid") == 0) | (F.col("min") < -NDVI_LIMIT) | (F.col("max") > NDVI_LIMIT) | (pct > MAX_NODATA_PCT))
+def scene_ndvi_qa(summaries: DataFrame) -> DataFrame:
+    """The NDVI gate over each scene set's whole mosaic, before clipping, from its band summaries."""
+    s = summaries.where("band = 'NDVI'")
+    pct = 100.0 * (F.col("n_pixels") - F.col("n_valid")) / F.col("n_pixels")
+    passed = ~((F.col("n_valid") == 0) | (F.col("min_value") < -NDVI_LIMIT) | (F.col("max_value") > NDVI_LIMIT) | (pct > MAX_NODATA_PCT))
     return s.select("scene_key", pct.alias("nodata_pct"), passed.alias("passed"))

@@ -11,8 +11,13 @@ tile list and joined back to the areas that use it.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verdure.functions import names
 from verdure.functions.metadata import scene_percentages
@@ -175,6 +180,45 @@ def select_scenes(best_days: DataFrame, covers: DataFrame, max_score: float = MA
     )
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _greedy_cover(names: pd.Series, pieces: pd.Series, scenes: pd.Series) -> pd.Series:
+    """Tiles that have a scene and together hit every piece, most new pieces first; None if they can't."""
+
+    def choose(names: list[str], pieces: list[list[int]], scores: dict[str, float]) -> list[str] | None:
+        left, chosen = [set(p) for p in pieces], []
+        while left:
+            hits = Counter(i for piece in left for i in piece if names[i] in scores)
+            if not hits:
+                return None
+            best = min(hits, key=lambda i: (-hits[i], scores[names[i]], i))
+            chosen.append(best)
+            left = [piece for piece in left if best not in piece]
+        return [names[i] for i in sorted(chosen)]
+
+    given = ({x["tile"]: x["score"] for x in json.loads(s)} for s in scenes)
+    return pd.Series([choose(list(n), json.loads(p), s) for n, p, s in zip(names, pieces, given)], dtype=object)
+
+
+def select_large_scenes(areas: DataFrame, day_scores: DataFrame, max_score: float = MAX_ACCEPTED_SCORE) -> DataFrame:
+    """The best day of each month for areas with too many tiles to list their covers.
+
+    ``areas`` are :func:`~verdure.operators.spatial.large_areas`. On each day a small set of
+    the tiles with a readable scene is chosen that covers the whole area, and scored like
+    any cover. Days without such a set don't count. Same columns as :func:`select_scenes`,
+    without a rank.
+    """
+    readable = day_scores.where("readable").select("tile", "date", "score")
+    days = areas.select("object_id", F.explode("names").alias("tile")).join(readable, "tile")
+    days = days.groupBy("object_id", "date").agg(F.to_json(F.collect_list(F.struct("tile", "score"))).alias("scenes"))
+    tiles = _greedy_cover(F.col("names"), F.to_json("pieces"), F.col("scenes")).alias("tiles")
+    covers = days.join(areas, "object_id").select("object_id", "date", tiles).where("tiles IS NOT NULL AND size(tiles) > 0")
+    scored = covers.join(score_tile_list_days(covers.select("tiles", "date").distinct(), day_scores), ["tiles", "date"])
+    best = scored.where(F.col("score") <= max_score).groupBy("object_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.min(F.struct("score", "date", "tiles")).alias("b")
+    )
+    return best.select("object_id", "year", "month", F.lit(None).cast("int").alias("cover_rank"), "b.tiles", "b.date", "b.score")
+
+
 def refresh_score_cache(cache: DataFrame, covers: DataFrame, day_scores: DataFrame) -> DataFrame:
     """Score only tile-list days missing from ``cache`` and add the successes.
 

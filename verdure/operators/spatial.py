@@ -18,8 +18,8 @@ from verdure.functions import projection as pj
 from verdure.operators.series import spread_row_number
 from verdure.operators.zones import _shape, bbox_of, shape_text
 
-# An area with more candidate tiles gets no cover: its subsets double with every
-# tile, and listing them would hold up all other areas.
+# Subsets double with every tile, so those of areas with more tiles aren't listed;
+# see large_areas.
 MAX_COVER_TILES = 16
 # Subsets are listed in chunks of 2^SUBSET_CHUNK_BITS bitmasks, each chunk its
 # own row, so an area with many candidate tiles spreads over many tasks.
@@ -153,6 +153,28 @@ def enumerate_covers(projected: DataFrame, overlaps: DataFrame) -> DataFrame:
     return ranked.select("object_id", F.col("cover_rank").cast("int").alias("cover_rank"), "tiles")
 
 
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
+def _pieces(zone: pd.Series, tiles: pd.Series) -> pd.Series:
+    masks = [geo.coverage_masks(_shape(z), [t[0][0] for t in _shape(ts)], MIN_PIECE_M2) for z, ts in zip(zone, tiles)]
+    return pd.Series([[[i for i in range(m.bit_length()) if m >> i & 1] for m in ms] for ms in masks])
+
+
+def large_areas(projected: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Areas with too many candidate tiles for :func:`enumerate_covers`, and what must be covered.
+
+    The footprints cut an area into pieces. ``pieces`` has, for each, the positions in
+    ``names`` of the tiles over it; a set of tiles covers the area when it has one of every piece.
+    """
+    ordered = projected.join(overlaps.select("object_id", "tile", "tile_pos"), ["object_id", "tile"])
+    per_zone = ordered.groupBy("object_id").agg(
+        F.first("zone_xy").alias("zone_xy"), F.array_sort(F.collect_list(F.struct("tile_pos", "tile", "tile_xy"))).alias("__t")
+    )
+    return per_zone.where(F.size("__t") > MAX_COVER_TILES).select(
+        "object_id", F.transform("__t", lambda s: s["tile"]).alias("names"),
+        _pieces(shape_text(F.col("zone_xy")), shape_text(F.transform("__t", lambda s: s["tile_xy"]))).alias("pieces"),
+    )
+
+
 ROW_SPANS = T.ArrayType(T.StructType([T.StructField("c0", T.LongType()), T.StructField("c1", T.LongType())]))
 
 
@@ -165,23 +187,34 @@ def _row_spans(pieces: pd.Series, rows: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def rasterize_zones(grids: DataFrame) -> DataFrame:
-    """Pixels of each (area, grid) that share positive area with the area.
+def zone_spans(grids: DataFrame) -> DataFrame:
+    """Rows of pixels of each (area, grid) that share positive area with the area.
 
     ``grids`` has object_id, epsg, res and the WGS84 ``geom``. Every ring edge
     is cut into the pixel rows it crosses (work grows with the perimeter, not
     the area); a group-by on (area, grid, row) gathers a row's edge pieces,
-    whose trapezoids give the touched column spans; spans become pixels last.
+    whose trapezoids give the touched column spans ``c0`` to ``c1`` of row ``gy``.
     Rows of one large area land in many groups, so no task holds a whole area.
     """
-    projected = grids.select(
-        "object_id", "epsg", "res", pj.project_geom(F.col("geom"), F.col("epsg")).alias("xy")
-    )
-    return rasterize_planar(projected)
+    return planar_spans(grids.select("object_id", "epsg", "res", pj.project_geom(F.col("geom"), F.col("epsg")).alias("xy")))
+
+
+def rasterize_zones(grids: DataFrame) -> DataFrame:
+    """Pixels of each (area, grid) that share positive area with the area."""
+    return span_pixels(zone_spans(grids))
 
 
 def rasterize_planar(projected: DataFrame) -> DataFrame:
     """Touched pixels of shapes already in grid coordinates (``xy``, metres), pixel size ``res``."""
+    return span_pixels(planar_spans(projected))
+
+
+def span_pixels(spans: DataFrame) -> DataFrame:
+    return spans.select("object_id", "epsg", "res", F.explode(F.sequence("c0", "c1")).alias("gx"), "gy")
+
+
+def planar_spans(projected: DataFrame) -> DataFrame:
+    """Rows of touched pixels of shapes in grid coordinates."""
     rings = projected.select("object_id", "epsg", "res", F.explode(F.flatten("xy")).alias("ring")).where(F.size("ring") >= 2)
     edges = rings.select(
         "object_id", "epsg", "res",
@@ -211,11 +244,7 @@ def rasterize_planar(projected: DataFrame) -> DataFrame:
     ).where(F.col("piece.vb") > F.col("piece.va"))
     per_row = pieces.groupBy("object_id", "epsg", "res", "row").agg(F.collect_list("piece").alias("pieces"))
     spans = per_row.select("object_id", "epsg", "res", "row", F.explode(_row_spans(F.col("pieces"), F.col("row"))).alias("span"))
-    return spans.select(
-        "object_id", "epsg", "res",
-        F.explode(F.sequence(F.col("span.c0"), F.col("span.c1"))).alias("gx"),
-        F.col("row").cast("long").alias("gy"),
-    )
+    return spans.select("object_id", "epsg", "res", F.col("row").cast("long").alias("gy"), "span.c0", "span.c1")
 
 
 def zone_grids(zones: DataFrame, pairs: DataFrame, raster_grids: DataFrame) -> DataFrame:
@@ -224,4 +253,4 @@ def zone_grids(zones: DataFrame, pairs: DataFrame, raster_grids: DataFrame) -> D
     return grids.join(zones.select("object_id", "geom"), "object_id")
 
 
-__all__ = ["zone_tile_join", "projected_pairs", "tile_overlap_area", "enumerate_covers", "rasterize_zones", "rasterize_planar", "zone_grids", "bbox_of"]
+__all__ = ["zone_tile_join", "projected_pairs", "tile_overlap_area", "enumerate_covers", "rasterize_zones", "rasterize_planar", "zone_spans", "zone_grids", "bbox_of"]

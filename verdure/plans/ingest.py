@@ -20,10 +20,12 @@ from verdure.operators import rasters as rs
 from verdure.operators import scenes as sc
 from verdure.operators import spatial as sp
 from verdure.operators import zones as zn
+from verdure.operators.mosaics import band_summaries, mosaic_blocks, mosaic_pixels
 from verdure.plans import zones as pz
 from verdure.plans.rasters import raster_inventory
 from verdure.plans.spatial import raster_grids, validated_zones
 from verdure.sources import tables
+from verdure.sources.blocks import store_mosaics, stored_blocks, stored_rasters
 from verdure.sources.scratch import materialize, run_folder
 from verdure.sources.sinks import append_stats, read_stats_table
 
@@ -33,6 +35,7 @@ class Selection:
     zones: DataFrame
     pairs: DataFrame
     covers: DataFrame
+    large: DataFrame
     day_scores: DataFrame
 
 
@@ -47,9 +50,10 @@ def selection(spark: SparkSession, root: str) -> Selection:
     tiles = pz.read_tile_index(spark, root)
     pairs = sp.zone_tile_join(zones, tiles)
     projected = sp.projected_pairs(pairs, zones, tiles)
-    covers = materialize(sp.enumerate_covers(projected, sp.tile_overlap_area(projected)))
+    overlaps = sp.tile_overlap_area(projected)
+    covers = materialize(sp.enumerate_covers(projected, overlaps))
     day_scores = materialize(sc.tile_day_scores(sc.scene_scores(tables.scene_files(spark, root, ["path", "body"]))))
-    return Selection(zones, pairs, covers, day_scores)
+    return Selection(zones, pairs, covers, sp.large_areas(projected, overlaps), day_scores)
 
 
 def common_days(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +78,14 @@ def chosen_scenes(s: Selection, items: DataFrame | None = None) -> DataFrame:
     return sc.select_scenes(best, covers)
 
 
+def scenes_of_any_size(s: Selection, items: DataFrame | None = None) -> DataFrame:
+    """Chosen scenes, with those of areas that have too many tiles to list their covers."""
+    large = sc.select_large_scenes(s.large, s.day_scores)
+    if items is not None:
+        large = large.join(items.select("object_id", "year", "month"), ["object_id", "year", "month"], "left_semi")
+    return chosen_scenes(s, items).unionByName(large)
+
+
 def select_scenes(spark: SparkSession, root: str) -> DataFrame:
     return chosen_scenes(selection(spark, root))
 
@@ -100,56 +112,95 @@ class Ingest:
     selected: DataFrame
     inputs: DataFrame
     checks: DataFrame
-    mosaics: DataFrame
-    ndvi: DataFrame
-    clipped: DataFrame
+    blocks: DataFrame
+    clips: DataFrame
     sizes: DataFrame
     zones: DataFrame
 
+    @property
+    def clipped(self) -> DataFrame:
+        return ig.clipped_pixels(self.clips)
+
+    @property
+    def usable(self) -> DataFrame:
+        return ig.usable_inputs(self.inputs, self.checks)
+
 
-def ingest_plan(spark: SparkSession, root: str, items: DataFrame | None = None, s: Selection | None = None) -> Ingest:
-    """The mosaic-to-clip chain for ``items`` (area, year, month), or for every area-month with a chosen scene.
+def ingest_plan(
+    spark: SparkSession, root: str, selected: DataFrame | None = None, s: Selection | None = None, store: str | None = None, whole: bool = False
+) -> Ingest:
+    """The mosaic-to-clip chain for ``selected`` scenes, by default those of every area-month.
 
     Each stage's output is checkpointed before the next reads it: chosen
-    scenes, mosaic inputs, scene-set mosaics, area masks and clipped pixels.
+    scenes, mosaic inputs, area masks, mosaics and clips. Without ``whole``
+    only blocks under an area are merged. With ``store``, mosaics come from the
+    raster store there, which first gets those that it lacks.
     """
     s = s or selection(spark, root)
-    selected = materialize(chosen_scenes(s, items))
-    headers = rs.parsed_headers(tables.band_headers(spark, root))
-    inputs = materialize(ig.mosaic_inputs(selected, headers))
+    selected = materialize(chosen_scenes(s) if selected is None else selected)
+    headers = tables.band_headers(spark, root)
+    inputs = materialize(ig.mosaic_inputs(selected, rs.parsed_headers(headers)))
     checks = ig.check_mosaic_inputs(inputs)
-    usable = ig.usable_inputs(inputs, checks)
-    mosaics = materialize(ig.scene_mosaics(usable, tables.band_headers(spark, root), tables.band_blocks(spark, root, keep_copies=True)))
-    ndvi = ig.scene_ndvi(mosaics)
+    usable = materialize(ig.usable_inputs(inputs, checks))
     zones_needed = s.zones.join(selected.select("object_id").distinct(), "object_id", "left_semi")
     pairs_needed = s.pairs.join(selected.select("object_id").distinct(), "object_id", "left_semi")
-    masks = materialize(sp.rasterize_zones(sp.zone_grids(zones_needed, pairs_needed, raster_grids(spark, root))))
-    clipped = materialize(ig.clip_to_zones(selected, checks, usable, masks, ndvi))
-    return Ingest(selected, inputs, checks, mosaics, ndvi, clipped, ig.area_sizes(usable, masks), s.zones)
+    spans = materialize(sp.zone_spans(sp.zone_grids(zones_needed, pairs_needed, raster_grids(spark, root))))
+    areas, months = ig.area_blocks(spans), ig.clip_months(selected, checks, usable)
+    delivered = tables.band_blocks(spark, root, keep_copies=True)
+    if store:
+        store_mosaics(spark, store, usable, headers, delivered)
+        blocks = stored_blocks(spark, store, usable)
+    else:
+        wanted = None if whole else areas.join(months, ["object_id", "epsg", "res"])
+        blocks = materialize(mosaic_blocks(usable, headers, delivered, wanted))
+    clips = materialize(ig.clip_to_zones(months, areas, blocks))
+    return Ingest(selected, inputs, checks, blocks, clips, ig.area_sizes(usable, spans), s.zones)
+
+
+def write_raster_blocks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored red, near-infrared and NDVI raster of every area-month with a chosen scene.
+
+    Areas with the same tiles and day share their rasters. The store is filled twice, and
+    the second run finds nothing to do. Returns a summary of each raster as stored.
+    """
+    store = store or run_folder(spark, "rasters")
+    selected = materialize(chosen_scenes(selection(spark, root)))
+    headers = tables.band_headers(spark, root)
+    inputs = ig.mosaic_inputs(selected, rs.parsed_headers(headers))
+    usable = materialize(ig.usable_inputs(inputs, ig.check_mosaic_inputs(inputs)))
+    for _ in range(2):
+        store_mosaics(spark, store, usable, headers, tables.band_blocks(spark, root, keep_copies=True))
+    keys = ["object_id", "year", "month"]
+    months = usable.select(*keys, "date", "scene_key").distinct()
+    return months.join(stored_rasters(spark, store, usable), "scene_key").select(
+        *keys, "band", "date", "n_pixels", "n_valid", "min_value", "max_value", "mean_value"
+    )
 
 
 def check_mosaic_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_plan(spark, root).checks
+    selected = materialize(chosen_scenes(selection(spark, root)))
+    return ig.check_mosaic_inputs(ig.mosaic_inputs(selected, rs.parsed_headers(tables.band_headers(spark, root))))
 
 
 def mosaic_bands(spark: SparkSession, root: str) -> DataFrame:
-    p = ingest_plan(spark, root)
-    return ig.mosaic_bands(p.mosaics, ig.usable_inputs(p.inputs, p.checks))
+    p = ingest_plan(spark, root, whole=True)
+    return ig.mosaic_bands(mosaic_pixels(p.blocks), p.usable)
 
 
 def clip_to_zones(spark: SparkSession, root: str) -> DataFrame:
     return ingest_plan(spark, root).clipped
 
 
-def zonal_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def zonal_stats(spark: SparkSession, root: str, out: str | None = None, store: str | None = None) -> DataFrame:
     """NDVI statistics of every area-month with a chosen scene.
 
     They are also appended to the table ``park_ndvi_stats`` under ``out``, by default a new
-    folder. Area-months without a valid pixel are added to ``rejects`` beside it.
+    folder. Area-months without a valid pixel are added to ``rejects`` beside it. With
+    ``store``, mosaics are kept in the raster store there for later runs.
     """
     out = out or run_folder(spark, "zonal_stats")
-    p = ingest_plan(spark, root)
-    stats = materialize(ig.zonal_stats(p.clipped, p.zones))
+    p = ingest_plan(spark, root, store=store)
+    stats = materialize(ig.zonal_stats(p.clips, p.zones))
     append_stats(spark, ig.statistics_rows(stats), f"{out}/park_ndvi_stats")
     keys = ["object_id", "year", "month"]
     empty = p.selected.select(*keys, "date").join(stats.select(*keys), keys, "left_anti")
@@ -176,20 +227,20 @@ class IngestRun:
     rejects: DataFrame
 
 
-def run_ingest(spark: SparkSession, root: str, target: str, overwrite: bool = False) -> IngestRun:
+def run_ingest(spark: SparkSession, root: str, target: str, overwrite: bool = False, store: str | None = None) -> IngestRun:
     """Append the statistics of requested area-months to the table at ``target``.
 
     Work items are the requested area-months; those already recorded are
     skipped unless ``overwrite``. Rejects carry (object_id, year, month,
     step, reason) for the first step that failed. A cover with a tile or band
     missing is rejected, since its statistics would hold for a part of the
-    area only.
+    area only. With ``store``, mosaics are kept in the raster store there.
     """
     s = selection(spark, root)
     requests = tables.ingest_requests(spark, root)
     items = materialize(zn.work_grid(zn.resolve_zones(requests, s.zones), requests))
     pending = materialize(zn.pending_work(items, s.zones, tables.stats_snapshot(spark, root, ["park_code", "year", "month"]), overwrite))
-    p = ingest_plan(spark, root, pending, s)
+    p = ingest_plan(spark, root, scenes_of_any_size(s, pending), s, store, whole=True)
     keys = ["object_id", "year", "month"]
 
     no_scene = pending.join(p.selected, keys, "left_anti").select(*keys, F.lit("select_scene").alias("step"), F.lit("no_acceptable_scene").alias("reason"))
@@ -200,17 +251,17 @@ def run_ingest(spark: SparkSession, root: str, target: str, overwrite: bool = Fa
     partial = p.inputs.select(*keys).distinct().join(complete, keys, "left_anti").join(bad_mosaic, keys, "left_anti")
     bad_mosaic = bad_mosaic.unionByName(partial.select(*keys, F.lit("mosaic").alias("step"), F.lit("incomplete_cover").alias("reason")))
     scene_of = p.inputs.where(F.col("path").isNotNull()).select(*keys, "scene_key").distinct()
-    ndvi_gate = ig.scene_ndvi_qa(p.ndvi)
+    ndvi_gate = materialize(ig.scene_ndvi_qa(stored_rasters(spark, store, p.usable) if store else band_summaries(p.blocks)))
     bad_ndvi = scene_of.join(ndvi_gate.where(~F.col("passed")), "scene_key").select(
         *keys, F.lit("ndvi").alias("step"), F.lit("ndvi_qa_failed").alias("reason")
     )
     good_scenes = ndvi_gate.where(F.col("passed")).select("scene_key")
-    clipped = p.clipped.join(scene_of.join(complete, keys, "left_semi"), keys).join(good_scenes, "scene_key", "left_semi").drop("scene_key")
-    qa = materialize(ig.clip_qa(clipped, p.sizes))
+    clips = p.clips.join(scene_of.join(complete, keys, "left_semi"), keys).join(good_scenes, "scene_key", "left_semi").drop("scene_key")
+    qa = materialize(ig.clip_qa(ig.clipped_pixels(clips), p.sizes))
     attempted = p.selected.select(*keys).join(bad_mosaic.select(*keys), keys, "left_anti").join(bad_ndvi.select(*keys), keys, "left_anti")
     no_clip = attempted.join(qa.select(*keys), keys, "left_anti").select(*keys, F.lit("clip").alias("step"), F.lit("no_overlap").alias("reason"))
     bad_clip = qa.where(~F.col("passed")).select(*keys, F.lit("clip").alias("step"), F.lit("clip_qa_failed").alias("reason"))
-    passed = clipped.join(qa.where(F.col("passed")).select(*keys), keys, "left_semi")
+    passed = clips.join(qa.where(F.col("passed")).select(*keys), keys, "left_semi")
     stats = materialize(ig.zonal_stats(passed, p.zones))
     no_valid = qa.where(F.col("passed")).select(*keys).join(stats.select(*keys), keys, "left_anti").select(
         *keys, F.lit("zonal_stats").alias("step"), F.lit("no_valid_pixels").alias("reason")
