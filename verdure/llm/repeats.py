@@ -187,21 +187,64 @@ def cut_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     left, joined by single spaces). Null ids count as the smallest, rows that share an id
     count as one document, and null texts have no words.
     """
+    texts = _distinct_texts(docs, window)
+    return texts.join(_repeats(texts, window), ["key", "check"], "left").mapInArrow(
+        _cut(window), "key long, check int, first_id long, n_words long, n_removed long, kept binary"
+    )
+
+
+def _distinct_texts(docs: DataFrame, window: int) -> DataFrame:
+    """``key, check, doc_id, text`` for each distinct text, with its smallest id."""
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
     ranked = Window.partitionBy("key", "check").orderBy("doc_id")
     texts = text_keys(docs.select(F.col("doc_id").cast("long"), "text")).withColumn("text", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    texts = texts.withColumn("rank", F.row_number().over(ranked)).where("rank = 1").select("key", "check", "doc_id", "text")
+    return texts.withColumn("rank", F.row_number().over(ranked)).where("rank = 1").select("key", "check", "doc_id", "text")
+
+
+def _repeats(texts: DataFrame, window: int) -> DataFrame:
+    """``key, check, ats``: where the windows of each text start that also start earlier."""
     place = "key long, check int, at int"
     anchors = texts.mapInArrow(_emit_anchors(window), f"hash long, {place}")
     shared = anchors.repartition("hash").sortWithinPartitions("hash").mapInArrow(_repeated, place)
     around = shared.groupBy("key", "check").agg(F.collect_list("at").alias("ats"))
     windows = texts.join(around, ["key", "check"]).mapInArrow(_emit_windows(window), f"hash long, more int, doc_id long, {place}")
     later = windows.repartition("hash", "more").sortWithinPartitions("hash", "more", "doc_id", "at").mapInArrow(_later, place)
-    marked = later.groupBy("key", "check").agg(F.collect_list("at").alias("ats"))
-    return texts.join(marked, ["key", "check"], "left").mapInArrow(
-        _cut(window), "key long, check int, first_id long, n_words long, n_removed long, kept binary"
-    )
+    return later.groupBy("key", "check").agg(F.collect_list("at").alias("ats"))
+
+
+def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+    """``docs`` with the words of repeated passages taken out of ``text``; see :func:`cut_repeats`.
+
+    Texts that lose nothing keep their layout, and later copies of a text with a window
+    become empty. Null texts stay null, every row and column is kept, whatever its name,
+    and an empty table stays empty. Rows travel to the texts without their own, so each
+    text is shuffled once.
+    """
+    texts = _distinct_texts(docs, window)
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    rows = text_keys(docs.select(F.struct(*others).alias("row"), F.col("doc_id").cast("long").alias("own_id"), "text"))
+    rows = rows.withColumn("missing", F.col("text").isNull()).drop("text")
+    found = rows.join(texts, ["key", "check"]).join(_repeats(texts, window), ["key", "check"], "left")
+    cut = _cut(window)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in range(0, len(batch), 256):
+                given = batch.slice(part, 256)
+                done = next(cut(iter([given])))
+                out = []
+                for missing, own, first, n_words, n_removed, kept, text in zip(
+                    *(given[c].to_pylist() for c in ("missing", "own_id", "doc_id")), *(done[c].to_pylist() for c in ("n_words", "n_removed", "kept")), given["text"].to_pylist()
+                ):
+                    copy = own != first and n_words >= window
+                    out.append(None if missing else b"" if copy else kept if n_removed else text)
+                yield pa.RecordBatch.from_arrays([given["row"], pa.array(out, pa.binary()).cast(pa.string())], ["row", "text"])
+
+    schema = found.select("row", F.lit("").alias("text")).schema
+    schema["text"].nullable = True
+    texts_cut = found.select("key", "check", "row", "own_id", "missing", "doc_id", "text", "ats").mapInArrow(run, schema)
+    return texts_cut.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def without_repeats(docs: DataFrame, window: int = 20, digest: bool = False) -> DataFrame:
