@@ -16,53 +16,67 @@ from verdure.llm.mixing import mix_sources
 from verdure.llm.pieces import encode_pieces
 from verdure.llm.quality import rate_quality
 from verdure.llm.queries import tokenizer_file
-from verdure.llm.repeats import cut_repeats, text_keys
+from verdure.llm.repeats import remove_repeats
 from verdure.llm.simhash import near_duplicates
 from verdure.sources.scratch import scratch_root
 
 
+def _packed(docs: DataFrame, *keys: str) -> DataFrame:
+    """Whole rows as one column, beside the columns that a join needs: no name can clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *keys, F.xxhash64("text").alias("text_key"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f"row.`{c}`") for c in docs.columns])
+
+
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like the trusted texts of their language."""
+    """Documents that read like the trusted texts of their language.
+
+    Null and empty texts stay.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return rate_quality(docs, labels, name="_perplexity", verdict="_accepted").where("_accepted").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group.
+
+    Null and empty texts are one group. Of equal rows one stays.
+    """
     groups = near_duplicates(docs).groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    firsts = groups.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
-    mine = docs.withColumn("_text_key", F.xxhash64("text"))
-    kept = mine.join(firsts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    once = F.row_number().over(Window.partitionBy("_key", "_id").orderBy(F.lit(0)))
-    return kept.withColumn("_once", once).where("_once = 1").select(docs.columns)
+    firsts = groups.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+    kept = _packed(docs, "doc_id").join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
+    once = F.row_number().over(Window.partitionBy("first_key", "first_id").orderBy(F.lit(0)))
+    return _unpacked(kept.withColumn("once", once).where("once = 1"), docs)
 
 
-def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str, window: int = 20) -> DataFrame:
-    """All documents, without the passages that occurred earlier; others keep their layout."""
-    cut = cut_repeats(docs, window).select("key", "check", "first_id", "n_words", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).alias("_kept"))
-    rows = text_keys(docs).withColumnsRenamed({"key": "_key", "check": "_check"})
-    rows = rows.join(cut, (F.col("_key") == F.col("key")) & (F.col("_check") == F.col("check")))
-    copy = ~F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("n_words") >= window)
-    text = F.when(copy, "").otherwise(F.coalesce("_kept", "text"))
-    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without the passages that occurred earlier; others keep their layout.
+
+    ``n_chars`` follows the text. Null texts stay null.
+    """
+    cut = remove_repeats(docs)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it.
+
+    Null and empty texts are never taken, and equal rows share their copies out.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    taken = mix_sources(docs, labels=labels).groupBy("doc_id", "source", "text_key").agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-    taken = taken.where("_copies > 0").withColumnsRenamed({"doc_id": "_id", "source": "_source"})
-    mine = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_text_key") == F.col("text_key"))
-    # Equal rows share their copies out.
-    turn = F.row_number().over(Window.partitionBy("_text_key", "_id", "_source").orderBy(F.lit(0)))
-    copies = F.floor((F.col("_copies") - F.col("_turn")) / F.col("_rows")) + 1
-    rows = mine.join(taken, same).withColumn("_turn", turn)
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(docs.columns)
+    taken = mix_sources(docs, labels=labels).groupBy("doc_id", "source", "text_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    taken = taken.where("copies > 0").withColumnsRenamed({"doc_id": "taken_id", "source": "taken_source", "text_key": "taken_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("text_key") == F.col("taken_key"))
+    turn = F.row_number().over(Window.partitionBy("text_key", "doc_id", "source").orderBy(F.lit(0)))
+    copies = F.floor((F.col("copies") - F.col("turn")) / F.col("rows")) + 1
+    rows = _packed(docs, "doc_id", "source").join(taken, same).withColumn("turn", turn)
+    return _unpacked(rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the ids of their SentencePiece pieces."""
+    """Documents with the ids of their SentencePiece pieces; null texts have null."""
     return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
