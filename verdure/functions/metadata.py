@@ -8,6 +8,7 @@ batch of files at a time.
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -19,6 +20,8 @@ CLOUD_TAG = "CLOUDY_PIXEL_PERCENTAGE"
 NODATA_TAG = "NODATA_PIXEL_PERCENTAGE"
 # A missing or empty percentage counts as the worst case.
 MISSING_PCT = 100.0
+# Without words such as nan and inf, which Python takes as numbers too.
+_DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 SCORE_FIELDS = T.StructType(
     [
@@ -29,6 +32,15 @@ SCORE_FIELDS = T.StructType(
 )
 
 
+def _number(text: str | None) -> float:
+    """A plain decimal number; 100 when the element is missing or empty."""
+    if not text:
+        return MISSING_PCT
+    if not _DECIMAL.fullmatch(text.strip()):
+        raise ValueError(text)
+    return float(text)
+
+
 def parse_percentages(body: str | None) -> tuple[float | None, float | None, bool]:
     """(cloud %, nodata %, readable) of one metadata document.
 
@@ -40,8 +52,8 @@ def parse_percentages(body: str | None) -> tuple[float | None, float | None, boo
         return None, None, False
     try:
         root = ET.fromstring(body)
-        cloud = float(root.findtext(f".//{CLOUD_TAG}") or MISSING_PCT)
-        nodata = float(root.findtext(f".//{NODATA_TAG}") or MISSING_PCT)
+        cloud = _number(root.findtext(f".//{CLOUD_TAG}"))
+        nodata = _number(root.findtext(f".//{NODATA_TAG}"))
     except (ET.ParseError, ValueError, TypeError):
         return None, None, False
     return cloud, nodata, True
