@@ -24,43 +24,76 @@ _BLOCKS = {
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Words in a class, id or role that name something other than the article.
 _ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|gdpr|masthead|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notice|notification|pagination|popup|promo\w*|related|replies|search|share|sharing|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|footer|gdpr|masthead|"
+    r"menu|modal|nav|navbar|navigation|newsletter|notice|notification|pagination|popup|promo\w*|search|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+# What these name is never the article, even if it is marked up as one.
+_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?=$|[\s_-])", re.I)
+# Where a new element of this kind ends an open one, up to the list or table around it.
+_ENDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}}
 _WHITE = re.compile(r"\s+")
 
 
+_SHOWN, _ASIDE_ONLY, _NEVER = range(3)
+# How surely a block belongs to the article: not marked, marked inside something skipped, marked.
+_PLAIN, _WRAPPED, _MARKED = range(3)
+
+
 class _Page(HTMLParser):
-    """Collects blocks of text, each with whether it is inside the page's article."""
+    """Collects blocks of text, each with how surely it is inside the page's article.
+
+    A class such as ``has-sidebar`` can name what an element contains, and a form can span
+    the page. So an article inside a skipped element is kept in case the page has no other.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # name, skipped, article
-        self.lines: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, int, int]] = []  # name, skipped, article
+        self.lines: list[tuple[str, int]] = []
         self.text: list[str] = []
 
     def _end_block(self) -> None:
         if line := _WHITE.sub(" ", "".join(self.text)).strip():
-            self.lines.append((line, bool(self.open) and self.open[-1][2]))
+            self.lines.append((line, self.open[-1][2] if self.open else _PLAIN))
         self.text = []
 
+    def _end_open(self, tag: str) -> None:
+        """End the paragraph or list item that a new block ends without saying so."""
+        for ended, around in (("p", {"button", "table", "object"}), (tag, _ENDS.get(tag, set()))):
+            if ended != "p" and not around:
+                continue
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] == ended:
+                    del self.open[at:]
+                    break
+                if self.open[at][0] in around:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_block()
+            self._end_open(tag)
         elif tag == "br":
             self.text.append(" ")
         if tag in _VOID:
             return
-        skipped, article = self.open[-1][1:] if self.open else (False, False)
+        skipped, article = self.open[-1][1:] if self.open else (_SHOWN, _PLAIN)
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
-        if tag == "header" and article:
-            skipped = skipped or bool(_ASIDE.search(named)) or hidden
-        elif tag not in ("html", "body"):
-            skipped = skipped or tag in _SKIPPED or hidden or bool(named and _ASIDE.search(named))
-        self.open.append((tag, skipped, article or tag in ("article", "main") or "main" in named.split()))
+        if tag not in ("html", "body"):
+            own = bool(named and _ASIDE.search(named)) or tag in _SKIPPED and not (tag == "header" and article)
+            if hidden or _REPLIES.search(named) or tag in _SKIPPED - {"form", "header"} and own:
+                skipped = _NEVER
+            elif own and skipped == _SHOWN:
+                skipped = _ASIDE_ONLY
+            if tag in ("article", "main") or "main" in named.split():
+                if skipped == _ASIDE_ONLY:
+                    skipped, article = _SHOWN, max(article, _WRAPPED)
+                elif article == _PLAIN:
+                    article = _MARKED
+        self.open.append((tag, skipped, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -74,19 +107,18 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not self.open or self.open[-1][1] == _SHOWN:
             self.text.append(data)
 
 
-def page_lines(html: str | None) -> list[tuple[str, bool]]:
+def page_lines(html: str | None) -> list[tuple[str, int]]:
     """The blocks of a page outside menus, notices and other furniture, in page order."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page._end_block()
-    if any(inside for _, inside in page.lines):
-        page.lines = [line for line in page.lines if line[1]]
-    return page.lines
+    surest = max((inside for _, inside in page.lines), default=_PLAIN)
+    return [line for line in page.lines if line[1] == surest]
 
 
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:
@@ -153,19 +185,29 @@ def _difference(page: dict, before: dict | None, after: dict | None) -> str:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Main texts of pages sorted by host and path, holding one page on either side."""
+    """Main texts of pages sorted by host and path.
+
+    Neighbours with equal lines are compared as one page, with the last page before them
+    and the first after them that differ; of all but one only the id and URL are held.
+    """
     before = page = None
+    same: list[tuple[int, str]] = []
+
+    def finished(after: dict | None) -> pa.RecordBatch:
+        text = _difference(page, before, after)
+        return _rows([(page_id, url, text) for page_id, url in same])
+
     for batch in batches:
         for start in range(0, len(batch), 256):
-            done = []
             for row in batch.slice(start, 256).to_pylist():
-                after = row | {"lines": page_lines(row.pop("html"))}
-                if page:
-                    done.append((page["page_id"], page["url"], _difference(page, before, after)))
-                before, page = page, after
-            yield _rows(done)
+                new = row | {"lines": page_lines(row.pop("html"))}
+                if page and (new["host"], new["lines"]) != (page["host"], page["lines"]):
+                    yield finished(new)
+                    before, page, same = page, new, []
+                page = page or new
+                same.append((new["page_id"], new["url"]))
     if page:
-        yield _rows([(page["page_id"], page["url"], _difference(page, before, None))])
+        yield finished(None)
 
 
 def _rows(done: list[tuple]) -> pa.RecordBatch:
