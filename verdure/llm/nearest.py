@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdure.llm.tables import saved
 from verdure.llm.vectors import matrix, usable
 from verdure.sources.scratch import materialize
 
@@ -59,17 +60,17 @@ class Tables:
         return [list(map(tuple, (cell + _STEPS[o[:n]]).tolist())) for cell, o, n in zip(cells, order, enough)]
 
 
-def _search(k: int, tables: int, near: float, success: float, seed: int) -> Callable:
+def _search(k: int, tables: int, near: float, success: float, seed: int, every: bool = False) -> Callable:
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if len(rows) and len(queries):
             vectors, wanted = matrix(rows["embedding"]), matrix(queries["embedding"])
             ids, asked = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
             hashed = Tables(vectors.shape[1], tables, near, success, seed)
-            buckets = hashed.index(vectors)
-            probes = [hashed.probes(wanted, t) for t in range(tables)]
+            buckets = [] if every else hashed.index(vectors)
+            probes = [] if every else [hashed.probes(wanted, t) for t in range(tables)]
             for q, query in enumerate(wanted):
-                seen = np.zeros(len(ids), bool)
+                seen = np.full(len(ids), every)
                 for table, visits in zip(buckets, probes):
                     for cell in visits[q]:
                         if cell in table:
@@ -102,11 +103,15 @@ def nearest(
     cost more. With the defaults about nine in ten or more are found even among vectors
     without any clusters, where most rows have to be ranked.
 
+    Queries that end with fewer than ``k`` results, such as very long vectors, are compared
+    with all rows, block by block.
+
     Vectors lie in blocks of bounded size, each with its own tables, and queries visit all
     blocks, so no bucket is gathered anywhere. Returns ``query_id, rank, vec_id, score``,
     ties to the smaller id. A query doesn't find its own id. Vectors that are null, zero
     or broken, and rows without an id, take no part; of rows that share an id, the
-    smallest vector counts; only vectors of equal length are compared.
+    smallest vector counts; only vectors of equal length are compared. Other columns are
+    ignored, and empty tables give an empty result.
     """
     clean = [t.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()) for t in (vectors, queries)]
     rows, asked = (materialize(t.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))) for t in clean)
@@ -119,6 +124,13 @@ def nearest(
     asked = asked.select(size, every(blocks).alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int").alias("chunk"), "vec_id", "embedding")
     key = ["size", "block", "chunk"]
     search = _search(k, tables, near * math.sqrt(2 * (mean or 1.0)), success, seed)
-    found = rows.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(search, "query_id long, vec_id long, score double")
+    result = "query_id long, vec_id long, score double"
+    found = saved(rows.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(search, result))
+    enough = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
+    short = saved(asked.join(enough, "vec_id", "left_anti").select(*asked.columns))
+    if not short.isEmpty():
+        exact = _search(k, tables, near, success, seed, every=True)
+        again = rows.groupBy(*key).cogroup(short.groupBy(*key)).applyInArrow(exact, result)
+        found = found.join(short.select(F.col("vec_id").alias("query_id")).distinct(), "query_id", "left_anti").unionByName(again)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
