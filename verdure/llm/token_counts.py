@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 #: How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 512
+_LONG_WHITE = re.compile("[ \t\n\r\f\v\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 
 _TREE = "n_tokens long, leaves array<int>, sums array<int>"
 
@@ -50,8 +52,19 @@ def _tree(counts: list[int]) -> np.ndarray:
     return sums
 
 
+def _tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens. Long white space goes past the splitting pattern, which fails on it."""
+    n = done = 0
+    for white in _LONG_WHITE.finditer(text):
+        # Its last character belongs to the word that follows.
+        end = white.end() - (white.end() < len(text))
+        n += len(encoding.encode_ordinary(text[done : white.start()])) + len(encoding._encode_single_piece(text[white.start() : end]))
+        done = end
+    return n + len(encoding.encode_ordinary(text[done:]))
+
+
 def _count(encoding: tiktoken.Encoding, text: str) -> int:
-    return sum(len(encoding.encode_ordinary(part)) for part in _segments(text))
+    return sum(_tokens(encoding, part) for part in _segments(text))
 
 
 def _edited(encoding: tiktoken.Encoding, text: str, edits: list[dict], leaves: np.ndarray, sums: np.ndarray) -> tuple[str, int]:
@@ -112,7 +125,7 @@ def count_tokens(docs: DataFrame, ranks: bytes, split: str = SPLIT) -> DataFrame
             for text in batch.column(fields.index("text")):
                 parts = _segments(text.as_py() or "")
                 leaves.append([len(p) for p in parts])
-                sums.append(_tree([len(encoding.encode_ordinary(p)) for p in parts]))
+                sums.append(_tree([_tokens(encoding, p) for p in parts]))
             lists = [pa.array(x, pa.list_(pa.int32())) for x in (leaves, sums)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([int(s[1]) for s in sums], pa.int64()), *lists], [*fields, "n_tokens", "leaves", "sums"])
 
