@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from verdure.llm.html_text import extract_text, shared_lines
 from verdure.llm.near_vectors import near_vectors
 from verdure.llm.nearest import nearest
-from verdure.llm.pieces import decode_pieces, encode_pieces
+from verdure.llm.pieces import PieceTable, decode_pieces, encode_pieces
 from verdure.llm.queries import tokenizer_file
 from verdure.llm.token_counts import SPLIT, _encoding, apply_edits, count_tokens
 
@@ -137,3 +138,71 @@ def test_nearest_recall_and_scores(spark, vectors):
         hits += len({r.vec_id for r in mine} & set(np.lexsort((np.arange(len(good)), distance))[:10].tolist()))
     assert hits >= 0.9 * 10 * len(asked)
     assert {r.query_id for r in got} == set(asked)
+
+
+def test_long_texts_without_spaces_are_encoded_in_little_memory(spark):
+    model = tokenizer_file("piece_bpe_32k.model")
+    rng = random.Random(8)
+    text = "".join(rng.choices("中文字符测试没有空格的长句子thequickbrown", k=100_000))
+    table, library = PieceTable(model), SentencePieceProcessor(model_proto=model)
+    tracemalloc.start()
+    ids = table.encode([text])[0]
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+    assert ids[:2000].tolist() == library.encode(text[:10_000])[:2000]
+    long = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert decode_pieces(encode_pieces(long, model), model).first().decoded == text
+    empty = long.limit(0)
+    assert decode_pieces(encode_pieces(empty, model), model).count() == 0
+
+
+def test_the_article_is_found_whatever_surrounds_it(spark):
+    """Made-up pages whose article lies in, or is, something that looks like furniture."""
+    article = "<h1>Head</h1><p>One</p><p>Two</p>"
+    pages = [
+        f"<nav>Menu</nav><div class='content-sidebar-wrap'><article>{article}</article><div class=sidebar>Links</div></div>",
+        f"<nav>Menu</nav><article class='post tag-social'>{article}</article>",
+        f"<form><nav>Menu</nav><input name=q><article>{article}</article></form>",
+        "<article><p class=share>Share this<h1>Head</h1><p>One<p>Two</article>",
+        f"<article>{article}</article><div class=comments><article>Nice</article></div><div class=widget><article>Other story</article></div>",
+        f"<div><h1>Head</h1><ul><li class=ad>Buy<li>One</ul><p>Two</p></div><section class=comments><article>Nice</article></section>",
+    ]
+    rows = [(i, f"http://h{i}.org/", p, "x") for i, p in enumerate(pages)] + [(6, "http://h6.org", "<article>" + "<p>a b</p>" * 50_000 + "</article>", "x")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert [got[i] for i in range(6)] == ["Head\nOne\nTwo"] * 6 and got[6].count("\n") == 49_999
+    assert extract_text(table.limit(0)).count() == 0
+
+
+def test_equal_pages_get_equal_texts(spark):
+    page = "<body><div>Our site</div><p>Text {0}</p><div>Since 1999</div></body>"
+    rows = [(i, f"http://a.org/{i}", page.format("A" if i < 5 else "B")) for i in range(7)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert {r.page_id: r.text for r in got} == {i: "Text A" if i < 5 else "Text B" for i in range(7)}
+
+
+def test_long_vectors_find_all_their_neighbours(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((800, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:10] *= 10
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, score int")
+    got = {}
+    for r in nearest(table, table.where("vec_id < 20")).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    assert all(len(got[i]) == 10 for i in range(20))
+    for i in range(10):
+        away = np.linalg.norm(vectors - vectors[i], axis=1)
+        away[i] = np.inf
+        assert [v for _, v in sorted(got[i])] == np.argsort(away)[:10].tolist()
+    assert nearest(table.limit(0), table).count() == 0
+
+
+def test_long_white_space_is_counted(spark):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    library = _encoding(ranks, SPLIT)
+    texts = ["a" + " " * 6000 + "b", "\n \t" * 3000, " " * 7000 + "\n" + "x", "x" + "\n" * 5001 + "'s"]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate([*texts, " " * 1_000_000])], "doc_id long, text string, sums string")
+    got = {r.doc_id: r.n_tokens for r in count_tokens(docs, ranks).collect()}
+    assert [got[i] for i in range(4)] == [len(library.encode_ordinary(t)) for t in texts] and got[4] == 1_000_000
+    assert count_tokens(docs.limit(0), ranks).count() == 0

@@ -10,12 +10,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*")
-_KNOWN_WORDS = 1_000_000
+# A worker remembers the words with the last so many letters, and those before them as long as they come up again.
+_KNOWN_LETTERS = 2_000_000
+_KNOWN_PAIRS = 500_000
 
 
 class PieceTable:
@@ -38,9 +41,6 @@ class PieceTable:
             raise ValueError("the model has pieces across words, which can't be encoded word by word")
         self.scores = {self.names[i]: load.get_score(i) for i in self.ids.values()}
         self.bytes = [i for i in every if byte[i]]
-        self.spelt = [
-            b"" if special[i] else bytes([int(self.names[i][3:5], 16)]) if byte[i] else self.names[i].replace(MARK, " ").encode() for i in every
-        ]
         self.written = [array("i", [i]).tobytes() for i in every]
         self.unknown = load.unk_id()
         # A state is the longest end of a prefix that begins some piece.
@@ -52,6 +52,8 @@ class PieceTable:
         self.grown: dict[int, list[tuple[float, str, str]]] = {}
         self.beside: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.held = 0
 
     def _step(self, state: int, char: str) -> int:
         """The state after one more character, with the pieces that end there, longest first."""
@@ -107,17 +109,18 @@ class PieceTable:
 
         Sorted words visit a trie of their characters depth first. For each prefix on the
         path from the root, ``path`` holds its state, ``last`` its last piece (-1 for a
-        character without one) and ``ids`` all its ids.
+        character without one) and ``back`` the prefix before that piece. A word's ids are
+        read off backwards at its end, so memory grows with its length only.
         """
         steps, endings, beside, written, width = self.steps, self.endings, self.beside, self.written, len(self.names)
-        before, path, last, ids = "", [0], [-1], [b""]
+        before, path, last, back = "", [0], [-1], [0]
         for word in sorted(words):
             same = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 same += 1
-            del path[same + 1 :], last[same + 1 :], ids[same + 1 :]
+            del path[same + 1 :], last[same + 1 :], back[same + 1 :]
             state, end = path[-1], same
             for char in word[same:]:
                 end += 1
@@ -132,26 +135,47 @@ class PieceTable:
                         if not beside[pair]:
                             continue
                     last.append(piece)
-                    ids.append(ids[end - size] + written[piece])
+                    back.append(end - size)
                     break
                 else:
                     last.append(-1)
-                    ids.append(ids[end - 1] + self._spell(char))
+                    back.append(end - 1)
                 path.append(state)
-            self.known[word] = ids[-1]
+            ids, at = [], len(word)
+            while at:
+                ids.append(written[last[at]] if last[at] >= 0 else self._spell(word[at - 1]))
+                at = back[at]
+            self.known[word] = b"".join(reversed(ids))
+            self.held += len(word)
             before = word
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         cut = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
+        if self.held > _KNOWN_LETTERS:
+            self.known, self.earlier, self.held = {}, self.known, 0
+        if len(self.beside) > _KNOWN_PAIRS:
             self.beside.clear()
-        self.learn([word for word in set(chain.from_iterable(cut)) if word not in self.known])
+        new = set(chain.from_iterable(cut)).difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((word, self.earlier[word]) for word in again)
+        self.held += sum(map(len, again))
+        self.learn(list(new - again))
         return [None if text is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for text, words in zip(texts, cut)]
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.spelt.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+
+def _spellings(model: bytes) -> list[bytes]:
+    """What each piece stands for in a text."""
+    load = SentencePieceProcessor(model_proto=model)
+    empty = lambda i: load.is_control(i) or load.is_unknown(i) or load.is_unused(i)
+    byte = lambda i: bytes([int(load.id_to_piece(i)[3:5], 16)])
+    return [b"" if empty(i) else byte(i) if load.is_byte(i) else load.id_to_piece(i).replace(MARK, " ").encode() for i in range(load.get_piece_size())]
+
+
+def _decode(lists: pa.ListArray, spelt: pa.Array) -> list[str | None]:
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    spelled = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), spelt.take(lists.flatten()))
+    texts = (t.decode("utf-8", "replace").removeprefix(" ") for t in pc.binary_join(spelled, b"").to_pylist())
+    return [text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist())]
 
 
 @lru_cache(1)
@@ -197,9 +221,9 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "piece_ids", name
     fields = encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(model)
+        spelt = pa.array(_spellings(model), pa.binary())
         for rows in _slices(batches):
-            texts = [None if x is None else table.decode(x) for x in rows.column(fields.index(ids)).to_pylist()]
+            texts = _decode(rows.column(fields.index(ids)), spelt)
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*fields, name])
 
     return encoded.mapInArrow(run, encoded.selectExpr("*", f"CAST(NULL AS string) AS `{name}`").schema)
