@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 # A worker remembers the words with the last so many letters, and those before them as long as they come up again.
-_KNOWN_LETTERS = 2_000_000
+_KNOWN_LETTERS = 1_000_000
 _KNOWN_PAIRS = 500_000
 
 
@@ -184,7 +184,7 @@ def _table(model: bytes) -> PieceTable:
     return PieceTable(model)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
