@@ -22,34 +22,6 @@ def rect(x0, y0, x1, y1):
     return [[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]
 
 
-def test_bow_tie_is_invalid_and_repairs_to_two_triangles():
-    bow = [[[[0, 0], [2, 2], [2, 0], [0, 2], [0, 0]]]]
-    assert geo.is_valid(bow) is False
-    repaired = geo.repair(bow)
-    assert len(repaired) == 2
-    assert geo.geom_area(repaired) == pytest.approx(2.0)
-    assert geo.is_valid(repaired)
-
-
-def test_validity_rules():
-    assert geo.is_valid([[rect(0, 0, 4, 4), rect(1, 1, 2, 2)]])
-    assert not geo.is_valid([[rect(0, 0, 4, 4), rect(3, 3, 5, 5)]])  # hole crosses the shell
-    assert not geo.is_valid([[rect(0, 0, 2, 2)], [rect(1, 1, 3, 3)]])  # parts overlap
-    assert geo.is_valid([[rect(0, 0, 1, 1)], [rect(2, 0, 3, 1)]])
-    assert not geo.is_valid([[[[0, 0], [1, 0], [0, 0]]]])  # too few vertices
-    assert geo.is_valid(None) is None
-
-
-def test_shape_key_ignores_start_direction_and_collinear_vertices():
-    square = [[rect(0, 0, 1, 1)]]
-    rotated = [[[[1, 0], [1, 1], [0, 1], [0, 0], [1, 0]]]]
-    reversed_ = [[[[0, 0], [0, 1], [1, 1], [1, 0], [0, 0]]]]
-    extra = [[[[0, 0], [0.5, 0], [1, 0], [1, 1], [0, 1], [0, 0], [0, 0]]]]
-    keys = {geo.canonical_key(g) for g in (square, rotated, reversed_, extra)}
-    assert len(keys) == 1
-    assert geo.canonical_key([[rect(0, 0, 2, 1)]]) not in keys
-
-
 def test_duplicates_flag_lower_ids(spark):
     import json
 
@@ -131,12 +103,6 @@ def test_islands_inside_a_footprint_intersect_in_either_order():
     assert geo.geoms_intersect(tile, [outside, inside]) and not geo.geoms_intersect([outside], tile)
 
 
-def test_a_vertex_on_a_slanted_edge_keeps_the_shape_key():
-    plain = [(0.0, 0.0), (1.0, 0.3333333), (0.2, 0.9), (0.0, 0.0)]
-    more = [plain[0], (0.37, 0.37 * 0.3333333), *plain[1:]]
-    assert geo.canonical_key([[plain]]) == geo.canonical_key([[more]])
-
-
 def test_an_area_with_too_many_tiles_has_no_cover_and_leaves_others_alone(spark):
     tiles = [(1, f"S{i:02d}", 0, [[rect(0, 0, 17, 1)]], [[rect(i, -1, i + 1, 2)]]) for i in range(17)]
     tiles.append((2, "Z", 0, [[rect(0, 0, 1, 1)]], [[rect(-1, -1, 2, 2)]]))

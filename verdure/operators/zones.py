@@ -1,10 +1,8 @@
 """Area boundaries: parsing, validity, repair, duplicates and QA.
 
-Boundaries arrive as GeoJSON geometry text. Parsing, bounding boxes, QA
-reasons and the final anti-join are Spark expressions; the per-shape checks
-(validity, even-odd repair, a canonical key for topological equality) run in
-one Arrow-batched pass per shape, and duplicates are then found by grouping
-on that key rather than by a self-join.
+Boundaries arrive as GeoJSON geometry text. Validity is tested edge by edge (see
+:mod:`verdure.operators.shapes`), and only invalid shapes go to the even-odd repair.
+Duplicates are found by grouping on a key of the shape rather than by a self-join.
 """
 
 from __future__ import annotations
@@ -14,9 +12,9 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from verdure.functions import geometry as geo
+from verdure.operators.shapes import invalid_shapes, shape_facts
 from verdure.schemas import GEOM, POLYGON
 from verdure.sources.scratch import materialize
 
@@ -87,51 +85,37 @@ def _shape(text):
     return None if text is None else json.loads(text)
 
 
-SHAPE_FACTS = T.StructType(
-    [
-        T.StructField("was_valid", T.BooleanType()),
-        T.StructField("repair_success", T.BooleanType()),
-        T.StructField("repaired_area", T.DoubleType()),
-        T.StructField("repaired_geom", GEOM),
-        T.StructField("shape_key", T.StringType()),
-    ]
-)
-
+@F.pandas_udf(GEOM)
+def _repair(shapes: pd.Series) -> pd.Series:
+    return pd.Series([None if s is None else geo.repair(_shape(s)) or None for s in shapes], dtype=object)
 
-def shape_facts(geom) -> tuple:
-    """(was_valid, repair_success, repaired_area, repaired_geom, shape_key) of one shape."""
-    if geom is None:
-        return (None, None, None, None, None)
-    valid = geo.is_valid(geom)
-    repaired = geom if valid else geo.repair(geom)
-    ok = bool(repaired) and bool(geo.is_valid(repaired))
-    area = geo.geom_area(repaired) if repaired else None
-    key = geo.canonical_key(repaired) if repaired else None
-    return (bool(valid), ok, area if area else None, repaired if repaired else None, key)
 
-
-@F.pandas_udf(SHAPE_FACTS)
-def _shape_facts_batch(geoms: pd.Series) -> pd.DataFrame:
-    rows = [shape_facts(_shape(g)) for g in geoms]
-    return pd.DataFrame(rows, columns=[f.name for f in SHAPE_FACTS.fields])
+def _flag_valid(shapes: DataFrame, name: str) -> DataFrame:
+    """``shapes`` with a column that tells valid from invalid ones, NULL without a shape."""
+    invalid = invalid_shapes(shapes.select("object_id", "geom")).withColumn("bad", F.lit(True))
+    return shapes.join(invalid, "object_id", "left").withColumn(name, F.when(F.col("geom").isNotNull(), F.col("bad").isNull())).drop("bad")
 
 
 def repair_zones(zones: DataFrame) -> DataFrame:
-    """Validity flag, even-odd repair and canonical shape key of each area.
+    """Validity flag, even-odd repair, area and shape key of each area.
 
-    Valid shapes pass unchanged. The result is checkpointed because validity,
-    duplicates, QA and the validated table all read it.
+    Valid shapes pass unchanged; only invalid ones are rebuilt, one at a time. The result is
+    checkpointed because validity, duplicates, QA and the validated table all read it.
     """
-    facts = zones.withColumn("__f", _shape_facts_batch(shape_text(F.col("geom"))))
-    out = facts.select(
-        "object_id", "unit_code", "unit_name", "unit_type", "crs", "geom",
-        F.col("__f.was_valid").alias("was_valid"),
-        F.col("__f.repair_success").alias("repair_success"),
-        F.col("__f.repaired_area").alias("repaired_area"),
-        F.col("__f.repaired_geom").alias("repaired_geom"),
-        F.col("__f.shape_key").alias("shape_key"),
-    )
-    return materialize(out)
+    checked = _flag_valid(materialize(zones), "was_valid")
+    rebuilt = _repair(F.when(~F.col("was_valid"), shape_text(F.col("geom"))))
+    checked = materialize(checked.withColumn("repaired_geom", F.when(F.col("was_valid"), F.col("geom")).otherwise(rebuilt)))
+    results = checked.select("object_id", F.col("repaired_geom").alias("geom"))
+    rebuilt = results.join(checked.where("NOT was_valid").select("object_id"), "object_id", "left_semi")
+    # Most deliveries have nothing to rebuild, and then nothing to check again.
+    n_rebuilt = checked.agg(F.count_if(~F.col("was_valid"))).first()[0]
+    again = _flag_valid(rebuilt, "mended") if n_rebuilt else checked.limit(0).select("object_id", "geom", F.lit(False).alias("mended"))
+    found = checked.join(again.drop("geom"), "object_id", "left").join(shape_facts(results), "object_id", "left")
+    success = F.when(F.col("geom").isNotNull(), F.col("was_valid") | F.coalesce("mended", F.lit(False)))
+    return materialize(found.select(
+        "object_id", "unit_code", "unit_name", "unit_type", "crs", "geom", "was_valid", success.alias("repair_success"),
+        F.col("area").alias("repaired_area"), "repaired_geom", "shape_key",
+    ))
 
 
 def check_zone_validity(repaired: DataFrame) -> DataFrame:
