@@ -11,6 +11,7 @@ from verdure.functions.metadata import parse_percentages
 from verdure.operators import display as dp
 from verdure.operators import history as hs
 from verdure.operators import upkeep as up
+from verdure.plans.history import harmonize_bands
 
 D = dt.date
 SELECTED = "object_id long, year int, month int, date date, tiles array<string>, score double"
@@ -104,3 +105,15 @@ def test_only_decimal_percentages_count():
     body = "<a><b><CLOUDY_PIXEL_PERCENTAGE>{}</CLOUDY_PIXEL_PERCENTAGE></b></a>"
     assert parse_percentages(body.format(" 12.5\n")) == (12.5, 100.0, True) and parse_percentages(body.format("")) == (100.0, 100.0, True)
     assert all(parse_percentages(body.format(x)) == (None, None, False) for x in ("nan", "inf", "1_0", " ", "12%"))
+
+
+def test_newer_bands_lose_their_offset(spark, scratch_dir):
+    days = {"2022_1_24": (1000, 3000), "2022_1_25": (2000, 4000)}
+    names = [(f"11SKB_{day}_{band}.tif", value) for day, values in days.items() for band, value in zip(("B04", "B08"), values)]
+    header = (32611, 0.0, 0.0, 10.0, 2, 2, 1, "uint16", 7.0, 2)
+    headers = spark.createDataFrame([(n, *header) for n, _ in names], "path string, epsg int, x0 double, y0 double, res double, width int, height int, band_count int, dtype string, nodata double, block_size int")
+    blocks = spark.createDataFrame([(n, 0, 0, [v, 0, 7, None]) for n, v in names for _ in range(2)], "path string, bx int, by int, cells array<int>")
+    got = {str(r.date): (r.delivered_ndvi, r.corrected_ndvi) for r in harmonize_bands(spark, headers, blocks, f"{scratch_dir}/bands").collect()}
+    assert got == {"2022-01-24": (0.5, 0.5), "2022-01-25": (pytest.approx(1 / 3), 0.5)}
+    written = {r.path: r.cells for r in spark.read.parquet(f"{scratch_dir}/bands").collect()}
+    assert written == {n: [v - 1000 * ("_25_" in n), 0, 7, None] for n, v in names}

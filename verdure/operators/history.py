@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.operators.ingest import STATS_FLOOR
-from verdure.operators.rasters import scene_band_pairs
+from verdure.operators.rasters import ndvi_pixels, parsed_headers, scene_band_pairs
 from verdure.operators.warehouse import trend_label
 
 # The first year with the newer satellite processing.
 NEW_PROCESSING = 2022
+# The newer processing adds an offset to every sample of scenes from this day on.
+OFFSET_FROM, BAND_OFFSET = dt.date(2022, 1, 25), 1000
 _PIXEL = ["epsg", "res", "gx", "gy"]
 
 
@@ -97,3 +101,24 @@ def monthly_composite(ground: DataFrame, area_pixels: DataFrame) -> DataFrame:
         F.count("*").alias("valid_pixels"), F.avg("v").alias("mean_ndvi"), F.stddev_pop("v").alias("std_ndvi"), F.min("v").alias("min_ndvi"), F.max("v").alias("max_ndvi")
     )
     return stats.join(sizes, "object_id").select("object_id", "year", "month", "n_pixels", "valid_pixels", "mean_ndvi", "std_ndvi", "min_ndvi", "max_ndvi")
+
+
+def shift_samples(headers: DataFrame, blocks: DataFrame, by: int = -BAND_OFFSET) -> DataFrame:
+    """``blocks`` with ``by`` added to the samples of scenes since ``OFFSET_FROM``.
+
+    By default this removes the offset of the newer processing. Missing samples (NULL, 0 or the
+    raster's declared nodata value) and older scenes stay as they are.
+    """
+    newer = parsed_headers(headers).where(F.col("date") >= F.lit(OFFSET_FROM)).select("path", "nodata", F.lit(True).alias("newer"))
+    missing = lambda v: v.isNull() | (v == 0) | F.col("nodata").eqNullSafe(v.cast("double"))
+    shifted = F.transform("cells", lambda v: F.when(missing(v), v).otherwise(v + by))
+    return blocks.join(newer, "path", "left").select("path", "bx", "by", F.when(F.col("newer"), shifted).otherwise(F.col("cells")).alias("cells"))
+
+
+def compare_ndvi(headers: DataFrame, delivered: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Mean NDVI of every scene before and after its bands were corrected."""
+
+    def means(blocks: DataFrame, name: str) -> DataFrame:
+        return ndvi_pixels(headers, blocks).groupBy("tile", "date").agg(F.avg(F.col("ndvi").cast("double")).alias(name))
+
+    return means(delivered, "delivered_ndvi").join(means(corrected, "corrected_ndvi"), ["tile", "date"])

@@ -9,6 +9,7 @@ from verdure.plans.rasters import ndvi_pixels
 from verdure.plans.spatial import rasterize_zones
 from verdure.plans.warehouse import mart_ndvi_monthly
 from verdure.sources import tables
+from verdure.sources.scratch import run_folder
 
 
 def baseline_shift(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +34,13 @@ def declining_ground(spark: SparkSession, root: str) -> DataFrame:
 def monthly_composite(spark: SparkSession, root: str) -> DataFrame:
     """Monthly NDVI of every area from all scenes of the month together."""
     return hs.monthly_composite(_ground(spark, root), rasterize_zones(spark, root))
+
+
+def harmonize_bands(spark: SparkSession, headers: DataFrame, delivered: DataFrame, out: str | None = None) -> DataFrame:
+    """Write delivered blocks without the offset of newer processing to ``out``, by default a new folder.
+
+    Older and newer NDVI can then be compared. Returns each scene's mean NDVI before and after.
+    """
+    folder = out or run_folder(spark, "harmonized")
+    hs.shift_samples(headers, delivered).write.parquet(folder)
+    return hs.compare_ndvi(headers, delivered, spark.read.parquet(folder))
