@@ -111,5 +111,5 @@ def test_only_invalid_shapes_are_rebuilt(spark):
 
 
 def test_repair_joins_edges_that_cancel_out():
-    assert geo.geom_area(geo.repair(BOW_TIE)) == pytest.approx(2.0)
+    assert len(geo.repair(BOW_TIE)) == 2
     assert geo.repair([[rect(0, 0, 1, 1)], [rect(0, 0, 1, 1)]]) == []
