@@ -32,3 +32,6 @@ def test_rasters_are_written_from_blocks(spark, scratch_dir):
     np.testing.assert_array_equal(tiff.decode_level(blob), grid)
     for k, level in enumerate(tiff.OVERVIEW_LEVELS, 1):
         np.testing.assert_allclose(tiff.decode_level(blob, k), tiff.overview(grid, level), rtol=1e-6)
+    pb.copy_file(row.path, f"{scratch_dir}/copy/a.tif", 1000)
+    with open(f"{scratch_dir}/copy/a.tif", "rb") as file:
+        assert file.read() == blob
