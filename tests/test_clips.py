@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 from verdure.functions import tiff
+from verdure.operators import display as dp
+from verdure.operators import ingest as ig
 from verdure.operators import publish as pb
 
 W, H, X0, Y0 = 530, 3, 40_000, -360_000
@@ -35,3 +37,11 @@ def test_rasters_are_written_from_blocks(spark, scratch_dir):
     pb.copy_file(row.path, f"{scratch_dir}/copy/a.tif", 1000)
     with open(f"{scratch_dir}/copy/a.tif", "rb") as file:
         assert file.read() == blob
+
+
+def test_map_tiles_are_drawn_from_blocks(spark):
+    grid, clips = _clips(spark)
+    grids = spark.createDataFrame([(7, 2023, 6, 32611, 10.0)], "object_id long, year int, month int, epsg int, res double")
+    tiles = lambda rows: {(t.z, t.x, t.y): t.pixels for t in dp.map_tiles(rows, grids).collect()}
+    got = tiles(clips)
+    assert len({z for z, _, _ in got}) == 3 and got == tiles(ig.clipped_pixels(clips.selectExpr("*", "DATE'2023-06-01' AS date")))
