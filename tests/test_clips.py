@@ -39,6 +39,14 @@ def test_rasters_are_written_from_blocks(spark, scratch_dir):
         assert file.read() == blob
 
 
+def test_overviews_are_averaged_from_blocks(spark):
+    grid, clips = _clips(spark)
+    got = {(r.ox, r.oy): r.value for r in ig.build_overviews(clips, (2,)).collect()}
+    want = tiff.overview(grid, 2)
+    assert got.keys() == {(x, y) for y in range(2) for x in range(W // 2)}
+    np.testing.assert_allclose([got[x, y] for x, y in sorted(got)], [want[y, x] for x, y in sorted(got)], rtol=1e-6)
+
+
 def test_map_tiles_are_drawn_from_blocks(spark):
     grid, clips = _clips(spark)
     grids = spark.createDataFrame([(7, 2023, 6, 32611, 10.0)], "object_id long, year int, month int, epsg int, res double")
