@@ -53,3 +53,15 @@ def test_map_tiles_are_drawn_from_blocks(spark):
     tiles = lambda rows: {(t.z, t.x, t.y): t.pixels for t in dp.map_tiles(rows, grids).collect()}
     got = tiles(clips)
     assert len({z for z, _, _ in got}) == 3 and got == tiles(ig.clipped_pixels(clips.selectExpr("*", "DATE'2023-06-01' AS date")))
+
+
+def test_mosaic_pixels_of_each_band_come_from_blocks(spark):
+    side = ig.SIDE**2
+    red, nir = [5, None, 7] + [None] * (side - 3), [1] * side
+    blocks = spark.createDataFrame(
+        [("s", 2, -1, red, nir, [True] * 3 + [False] * (side - 3), [True] + [False] * (side - 1))],
+        "scene_key string, bx long, by long, red array<int>, nir array<int>, in_red array<boolean>, in_nir array<boolean>",
+    )
+    inputs = spark.createDataFrame([(k, 2023, 6, band, "s") for k in (1, 2) for band in ("B04", "B08")], "object_id long, year int, month int, band string, scene_key string")
+    got = sorted(tuple(r) for r in ig.mosaic_bands(blocks, inputs).where("object_id = 2").drop("object_id", "year", "month").collect())
+    assert got == [("B04", 512, -256, 5), ("B04", 513, -256, None), ("B04", 514, -256, 7), ("B08", 512, -256, 1)]
