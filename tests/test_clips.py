@@ -39,6 +39,24 @@ def test_rasters_are_written_from_blocks(spark, scratch_dir):
         assert file.read() == blob
 
 
+def test_small_rasters_are_written_where_their_pixels_meet(spark, scratch_dir, monkeypatch):
+    """No tile of a raster that fits in one is kept or shuffled, whatever their number."""
+    kept = []
+    monkeypatch.setattr(pb, "materialize", lambda df: kept.append(df.localCheckpoint()) or kept[-1])
+    value = lambda n: [0.25 * n, None, 0.5]
+    clips = spark.createDataFrame([(n, 2023, 6, [(5, 9, value(n)), (6, 9, value(n))]) for n in (1, 2)], "object_id long, year int, month int, spans array<struct<gy: long, gx: long, ndvi: array<float>>>")
+    rasters = spark.createDataFrame([(n, 2023, 6, f"a_{n}_2023_6_1_NDVI.tif", 32611, 10.0) for n in (1, 2)], "object_id long, year int, month int, name string, epsg int, res double")
+    rows = pb.export_cogs(clips, rasters, f"{scratch_dir}/cogs").collect()
+    assert {(r.name, r.x0, r.y0, r.width, r.height, r.layout_ok) for r in rows} == {(f"a_{n}_2023_6_1_NDVI.tif", 90.0, -50.0, 3, 2, True) for n in (1, 2)}
+    for row in rows:
+        with open(row.path, "rb") as file:
+            blob = file.read()
+        grid = np.array([value(int(row.name[2]))] * 2, np.float32)
+        np.testing.assert_array_equal(tiff.decode_level(blob), grid)
+        np.testing.assert_array_equal(tiff.decode_level(blob, 1), tiff.overview(grid, 2))
+    assert sum(df.where("data IS NOT NULL").count() for df in kept if "data" in df.columns) == 0 and any("data" in df.columns for df in kept)
+
+
 def test_overviews_are_averaged_from_blocks(spark):
     grid, clips = _clips(spark)
     got = {(r.ox, r.oy): r.value for r in ig.build_overviews(clips, (2,)).collect()}
