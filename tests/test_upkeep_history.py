@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from verdure.functions.metadata import parse_percentages
 from verdure.operators import display as dp
 from verdure.operators import history as hs
+from verdure.operators import rasters as rs
 from verdure.operators import upkeep as up
+from verdure.operators.spatial import span_pixels
 from verdure.plans.history import harmonize_bands
 
 D = dt.date
@@ -84,6 +87,38 @@ def test_composite_takes_the_greenest_view(spark):
     assert got[7, 2021] == (5, 2, pytest.approx(0.4), pytest.approx(0.1), 0.3, 0.5) and got[7, 2020][:2] == (5, 4)
 
 
+def _scenes_across_blocks(spark):
+    """Made-up scenes of 5 x 3 pixels that cross a corner of the grid's blocks, once as blocks and once with a row for each pixel."""
+    rng, headers, blocks = random.Random(3), [], []
+    for day in ("2020_5_1", "2020_5_9", "2020_6_1", "2021_5_1", "2022_5_1"):
+        for band in ("B04", "B08"):
+            name = f"11SKB_{day}_{band}.tif"
+            headers.append((name, 32611, 2540.0, -2550.0, 10.0, 5, 3, 1, "uint16", 0.0, 2))
+            blocks += [(name, bx, by, [rng.choice([0, None, *range(1000, 9000, 500)]) for _ in range(4)]) for bx in range(3) for by in range(2) if (bx, by) != (1, 1)]
+    headers = spark.createDataFrame(headers, "path string, epsg int, x0 double, y0 double, res double, width int, height int, band_count int, dtype string, nodata double, block_size int")
+    blocks = spark.createDataFrame(blocks, "path string, bx int, by int, cells array<int>")
+    v = F.col("ndvi").cast("double")
+    pixels = rs.ndvi_pixels(headers, blocks).select(F.lit(32611).alias("epsg"), F.lit(10.0).alias("res"), "gx", "gy", "date", F.when(v >= -0.4, v).alias("v"))
+    spans = spark.createDataFrame([(k, 32611, 10.0, gy, 250 + k, 256 + k) for k in (1, 2) for gy in range(254, 259)], "object_id long, epsg int, res double, gy long, c0 long, c1 long")
+    return headers, hs.ground_pixels(rs.ndvi_blocks(headers, blocks), headers), pixels, spans, span_pixels(spans)
+
+
+def _sorted(rows):
+    return sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in rows.collect())
+
+
+def test_composite_of_blocks_equals_that_of_pixels(spark):
+    headers, ground, pixels, spans, area_pixels = _scenes_across_blocks(spark)
+    got = _sorted(hs.monthly_composite(ground, spans, hs.scene_extents(headers)))
+    best = pixels.groupBy("gx", "gy", F.year("date").alias("year"), F.month("date").alias("month")).agg(F.max("v").alias("v"))
+    seen = area_pixels.join(best, ["gx", "gy"])
+    sizes = seen.groupBy("object_id").agg(F.count_distinct("gx", "gy").alias("n_pixels"))
+    figures = [F.count("v"), F.avg("v"), F.stddev_pop("v"), F.min("v"), F.max("v")]
+    want = seen.where("v IS NOT NULL").join(sizes, "object_id").groupBy("object_id", "year", "month", "n_pixels").agg(*figures)
+    assert len(got) == 8 and got == _sorted(want)
+    assert got == _sorted(hs.monthly_composite(pixels, area_pixels))
+
+
 def test_map_tiles_have_no_holes(spark):
     pixels = spark.range(120 * 120).select(
         F.lit(1).cast("long").alias("object_id"), F.lit(2024).alias("year"), F.lit(5).alias("month"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verdure.operators import history as hs
-from verdure.plans.rasters import ndvi_pixels
-from verdure.plans.spatial import rasterize_zones
+from verdure.plans.rasters import ndvi_blocks
+from verdure.plans.spatial import zone_spans
 from verdure.plans.warehouse import mart_ndvi_monthly
 from verdure.sources import tables
-from verdure.sources.scratch import run_folder
+from verdure.sources.scratch import materialize, run_folder
 
 
 def baseline_shift(spark: SparkSession, root: str) -> DataFrame:
@@ -22,18 +22,19 @@ def growing_season(spark: SparkSession, root: str) -> DataFrame:
     return hs.growing_season(tables.stats_snapshot(spark, root, ["park_code", "date", "mean_ndvi"]))
 
 
-def _ground(spark: SparkSession, root: str) -> DataFrame:
-    return hs.ground_pixels(ndvi_pixels(spark, root), tables.band_headers(spark, root))
+def _ground(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """NDVI of all scenes by the ground they show, and the areas' pixels on it."""
+    return hs.ground_pixels(ndvi_blocks(spark, root), tables.band_headers(spark, root)), materialize(zone_spans(spark, root))
 
 
 def declining_ground(spark: SparkSession, root: str) -> DataFrame:
     """How much of each area's ground is losing vegetation."""
-    return hs.declining_ground(_ground(spark, root), rasterize_zones(spark, root))
+    return hs.declining_ground(*_ground(spark, root))
 
 
 def monthly_composite(spark: SparkSession, root: str) -> DataFrame:
     """Monthly NDVI of every area from all scenes of the month together."""
-    return hs.monthly_composite(_ground(spark, root), rasterize_zones(spark, root))
+    return hs.monthly_composite(*_ground(spark, root), hs.scene_extents(tables.band_headers(spark, root)))
 
 
 def harmonize_bands(spark: SparkSession, headers: DataFrame, delivered: DataFrame, out: str | None = None) -> DataFrame:

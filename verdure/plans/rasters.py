@@ -35,6 +35,10 @@ def ndvi_pixels(spark: SparkSession, root: str) -> DataFrame:
     return rs.ndvi_pixels(tables.band_headers(spark, root), tables.band_blocks(spark, root, keep_copies=True))
 
 
+def ndvi_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return rs.ndvi_blocks(tables.band_headers(spark, root), tables.band_blocks(spark, root, keep_copies=True))
+
+
 def ndvi_qa(spark: SparkSession, root: str) -> DataFrame:
     headers = tables.band_headers(spark, root)
     return rs.ndvi_qa(rs.ndvi_pixels(headers, tables.band_blocks(spark, root, keep_copies=True)), headers)
