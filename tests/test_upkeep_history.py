@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from verdure.functions.metadata import parse_percentages
@@ -119,6 +120,17 @@ def test_composite_of_blocks_equals_that_of_pixels(spark):
     assert got == _sorted(hs.monthly_composite(pixels, area_pixels))
 
 
+def test_trends_of_blocks_equal_those_of_pixels(spark):
+    _, ground, pixels, spans, area_pixels = _scenes_across_blocks(spark)
+    got = _sorted(hs.declining_ground(ground, spans))
+    peaks = pixels.where("v IS NOT NULL").groupBy("gx", "gy", F.year("date").alias("year")).agg(F.max("v").alias("v"))
+    place = F.row_number().over(Window.partitionBy("gx", "gy").orderBy("year"))
+    slopes = peaks.withColumn("n", place.cast("double")).groupBy("gx", "gy").agg(F.regr_slope("v", "n").alias("slope"), F.count("*").alias("years"))
+    seen, slope = area_pixels.join(slopes, ["gx", "gy"]), F.when(F.col("years") > 1, F.col("slope")).otherwise(0.0)
+    counts = [F.count("*"), F.count_if(slope < -0.001), F.count_if(F.abs(slope) <= 0.001), F.count_if(slope > 0.001), F.count_if(F.col("years") == 1), 100 * F.count_if(slope < -0.001) / F.count("*")]
+    assert len(got) == 2 and got == _sorted(seen.groupBy("object_id", "epsg", "res").agg(*counts))
+
+
 def test_map_tiles_have_no_holes(spark):
     pixels = spark.range(120 * 120).select(
         F.lit(1).cast("long").alias("object_id"), F.lit(2024).alias("year"), F.lit(5).alias("month"),
