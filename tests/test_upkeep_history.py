@@ -101,7 +101,19 @@ def _scenes_across_blocks(spark):
     v = F.col("ndvi").cast("double")
     pixels = rs.ndvi_pixels(headers, blocks).select(F.lit(32611).alias("epsg"), F.lit(10.0).alias("res"), "gx", "gy", "date", F.when(v >= -0.4, v).alias("v"))
     spans = spark.createDataFrame([(k, 32611, 10.0, gy, 250 + k, 256 + k) for k in (1, 2) for gy in range(254, 259)], "object_id long, epsg int, res double, gy long, c0 long, c1 long")
-    return headers, hs.ground_pixels(rs.ndvi_blocks(headers, blocks), headers), pixels, spans, span_pixels(spans)
+    return headers, hs.ground_pixels(rs.ndvi_blocks(headers, blocks), headers), pixels, spans, span_pixels(spans), hs.ground_bands(hs.scene_bands(headers), blocks)
+
+
+def test_bands_meet_where_their_ground_lies(spark):
+    headers = _scenes_across_blocks(spark)[0]
+    # Made-up samples: a raster of 300 x 2 pixels, delivered in blocks of 512, crosses the grid's blocks.
+    wide = [(f"11SKB_2024_5_{day}_{band}.tif", 32611, 0.0, 0.0, 10.0, 300, 2, 1, "uint16", nodata, 512) for day, nodata in ((1, 7.0), (2, None)) for band in ("B04", "B08")]
+    cells = {"11SKB_2024_5_1_B04.tif": [7, *[1000] * 299], "11SKB_2024_5_1_B08.tif": [3000] * 300, "11SKB_2024_5_2_B04.tif": [1000] * 300, "11SKB_2024_5_2_B08.tif": [*[2000] * 299, None]}
+    scenes = hs.scene_bands(spark.createDataFrame(wide, headers.schema))
+    blocks = spark.createDataFrame([(path, 0, 0, (v + [None] * 512 * 512)[: 512 * 512]) for path, v in cells.items()], "path string, bx int, by int, cells array<int>")
+    one = spark.createDataFrame([(1, 32611, 10.0, 0, 0, 299)], "object_id long, epsg int, res double, gy long, c0 long, c1 long")
+    (got,) = hs.monthly_composite(hs.ground_bands(scenes, blocks), one).collect()
+    assert (got.n_pixels, got.valid_pixels, got.max_ndvi, got.min_ndvi) == (300, 300, 0.5, pytest.approx(1 / 3))
 
 
 def _sorted(rows):
@@ -109,7 +121,7 @@ def _sorted(rows):
 
 
 def test_composite_of_blocks_equals_that_of_pixels(spark):
-    headers, ground, pixels, spans, area_pixels = _scenes_across_blocks(spark)
+    headers, ground, pixels, spans, area_pixels, bands = _scenes_across_blocks(spark)
     got = _sorted(hs.monthly_composite(ground, spans, hs.scene_extents(headers)))
     best = pixels.groupBy("gx", "gy", F.year("date").alias("year"), F.month("date").alias("month")).agg(F.max("v").alias("v"))
     seen = area_pixels.join(best, ["gx", "gy"])
@@ -118,10 +130,11 @@ def test_composite_of_blocks_equals_that_of_pixels(spark):
     want = seen.where("v IS NOT NULL").join(sizes, "object_id").groupBy("object_id", "year", "month", "n_pixels").agg(*figures)
     assert len(got) == 8 and got == _sorted(want)
     assert got == _sorted(hs.monthly_composite(pixels, area_pixels))
+    assert got == _sorted(hs.monthly_composite(bands, spans, hs.scene_extents(headers)))
 
 
 def test_trends_of_blocks_equal_those_of_pixels(spark):
-    _, ground, pixels, spans, area_pixels = _scenes_across_blocks(spark)
+    _, ground, pixels, spans, area_pixels, bands = _scenes_across_blocks(spark)
     got = _sorted(hs.declining_ground(ground, spans))
     peaks = pixels.where("v IS NOT NULL").groupBy("gx", "gy", F.year("date").alias("year")).agg(F.max("v").alias("v"))
     place = F.row_number().over(Window.partitionBy("gx", "gy").orderBy("year"))
@@ -129,6 +142,7 @@ def test_trends_of_blocks_equal_those_of_pixels(spark):
     seen, slope = area_pixels.join(slopes, ["gx", "gy"]), F.when(F.col("years") > 1, F.col("slope")).otherwise(0.0)
     counts = [F.count("*"), F.count_if(slope < -0.001), F.count_if(F.abs(slope) <= 0.001), F.count_if(slope > 0.001), F.count_if(F.col("years") == 1), 100 * F.count_if(slope < -0.001) / F.count("*")]
     assert len(got) == 2 and got == _sorted(seen.groupBy("object_id", "epsg", "res").agg(*counts))
+    assert got == _sorted(hs.declining_ground(bands, spans))
 
 
 def test_map_tiles_have_no_holes(spark):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from verdure.operators.ingest import STATS_FLOOR, area_blocks, merged_statistics
 from verdure.operators.mosaics import SIDE, grid_blocks
 from verdure.operators.rasters import grid_origin, ndvi_pixels, parsed_headers, scene_band_pairs
 from verdure.operators.warehouse import TREND_TOLERANCE
+from verdure.schemas import NIR, RED
 
 # The first year with the newer satellite processing.
 NEW_PROCESSING = 2022
@@ -75,6 +78,33 @@ def ground_pixels(ndvi: DataFrame, headers: DataFrame) -> DataFrame:
     return ndvi.join(grids, ["tile", "date"]).select(*_PIXEL, "date", "width", "height", "size", F.col("ndvi").alias("v"))
 
 
+def scene_bands(headers: DataFrame) -> DataFrame:
+    """Both rasters of each scene with two aligned bands: a small row with the place and date of each."""
+    # Missing samples are marked by value only where both bands declare one.
+    declared = F.col("r_nodata").isNotNull() & F.col("n_nodata").isNotNull()
+    pairs = scene_band_pairs(headers).where("aligned").withColumns({"scene": F.concat_ws(" ", "r_path", "n_path"), "declared": declared})
+
+    def band(name: str, prefix: str) -> DataFrame:
+        own = pairs.withColumnsRenamed({f"{prefix}_{c}": c for c in ("path", "epsg", "res", "x0", "y0", "width", "height", "block_size", "nodata")})
+        columns = ["path", "scene", "date", "epsg", "res", "gx0", "gy0", F.col("width").alias("w"), F.col("height").alias("h"), F.col("block_size").alias("size")]
+        return grid_origin(own).select(*columns, F.lit(name).alias("band"), F.when(F.col("declared"), F.col("nodata")).alias("empty"))
+
+    return band(RED, "r").unionByName(band(NIR, "n")).distinct()
+
+
+def ground_bands(scenes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Delivered blocks of ``scenes`` (:func:`scene_bands`) keyed by the ground they show, with their samples in ``v``.
+
+    NDVI is only computed where the scenes of a grid block meet, so a block is shuffled once.
+    """
+    col, row = F.col("bx") * F.col("size"), F.col("by") * F.col("size")
+    return blocks.join(scenes, "path").select(
+        "epsg", "res", (F.col("gx0") + col).alias("gx"), (F.col("gy0") + row).alias("gy"), "date",
+        F.least("size", F.col("w") - col).alias("width"), F.least("size", F.col("h") - row).alias("height"), "size",
+        "scene", "band", "empty", F.col("cells").alias("v"),
+    )
+
+
 def scene_extents(headers: DataFrame) -> DataFrame:
     """The rectangle of pixels that each scene with two aligned bands shows, and its date."""
     scenes = scene_band_pairs(headers).where("aligned").withColumnsRenamed({f"r_{c}": c for c in ("epsg", "res", "x0", "y0", "width", "height")})
@@ -94,18 +124,41 @@ def _areas(area_pixels: DataFrame) -> DataFrame:
     return area_blocks(area_pixels if "c0" in area_pixels.columns else area_pixels.withColumns({"c0": F.col("gx"), "c1": F.col("gx")}))
 
 
+def _views(parts: pa.Table, bx: int, by: int, when: str) -> Iterator[tuple[int, tuple[slice, slice], np.ndarray]]:
+    """NDVI of every view of a grid block: its ``when``, its window in the block and its values."""
+    at, *fields = (parts[c].to_pylist() for c in (when, "gx", "gy", "width", "height", "size"))
+
+    def part(i: int) -> tuple[tuple[slice, slice], np.ndarray]:
+        gx, gy, width, height, size = (f[i] for f in fields)
+        x, y = gx - bx * SIDE, gy - by * SIDE
+        given = parts["v"][i].values.to_numpy(zero_copy_only=False).astype(float).reshape(size, size)
+        given = given[max(-y, 0) : min(height, SIDE - y), max(-x, 0) : min(width, SIDE - x)]
+        return np.s_[max(y, 0) : min(y + height, SIDE), max(x, 0) : min(x + width, SIDE)], given
+
+    if "band" not in parts.column_names:
+        yield from ((at[i], *part(i)) for i in range(len(parts)))
+        return
+    scene, band, empty = (parts[c].to_pylist() for c in ("scene", "band", "empty"))
+    for _, members in groupby(sorted(range(len(parts)), key=scene.__getitem__), scene.__getitem__):
+        samples = {name: np.full((SIDE, SIDE), np.nan) for name in (RED, NIR)}
+        for i in members:
+            if parts["v"][i].is_valid:
+                window, v = part(i)
+                samples[band[i]][window] = v if empty[i] is None else np.where(v == empty[i], np.nan, v)
+        red, nir = (samples[name].astype(np.float32) for name in (RED, NIR))
+        with np.errstate(invalid="ignore", divide="ignore"):
+            ndvi = np.where(nir + red == 0, np.nan, (nir - red).astype(float) / (nir + red)).astype(np.float32)
+        yield at[i], np.s_[:, :], ndvi.astype(float)
+
+
 def _greenest(parts: pa.Table, bx: int, by: int, when: str) -> dict[int, np.ndarray]:
     """The greatest value of each pixel of a grid block for every ``when``, NaN for none.
 
     Values below the floor of the statistics don't count.
     """
     best: dict[int, np.ndarray] = {}
-    fields = [parts[c].to_pylist() for c in (when, "gx", "gy", "width", "height", "size")]
-    for i, (at, gx, gy, width, height, size) in enumerate(zip(*fields)):
-        x, y = gx - bx * SIDE, gy - by * SIDE
-        given = parts["v"][i].values.to_numpy(zero_copy_only=False).astype(float).reshape(size, size)
-        given = given[max(-y, 0) : min(height, SIDE - y), max(-x, 0) : min(width, SIDE - x)]
-        into = best.setdefault(at, np.full((SIDE, SIDE), np.nan))[max(y, 0) : min(y + height, SIDE), max(x, 0) : min(x + width, SIDE)]
+    for at, window, given in _views(parts, bx, by, when):
+        into = best.setdefault(at, np.full((SIDE, SIDE), np.nan))[window]
         np.fmax(into, np.where(given >= STATS_FLOOR, given, np.nan), out=into)
     return best
 
@@ -128,12 +181,12 @@ def _counts(marked: np.ndarray, rows: tuple[np.ndarray, ...], n: int) -> np.ndar
 def declining_ground(ground: DataFrame, area_pixels: DataFrame) -> DataFrame:
     """How many pixels of each area lose or gain vegetation, by the trend of their yearly peaks.
 
-    ``ground`` and ``area_pixels`` hold a row for each pixel, or blocks and rows of pixels. All
-    scenes of a year are merged per grid block, and these few peaks give each pixel's
+    ``ground`` holds a row for each pixel, blocks of NDVI (:func:`ground_pixels`) or blocks of
+    both bands (:func:`ground_bands`), ``area_pixels`` single pixels or rows of them. All scenes of a year are merged per grid block, and these few peaks give each pixel's
     least-squares slope per observation.
     """
     patches = _patches(ground)
-    kind = patches.schema["v"].dataType.elementType.simpleString()
+    kind = "double" if patches.schema["v"].dataType.elementType.simpleString() == "double" else "float"
 
     def peaks(key: tuple, parts: pa.Table) -> pa.Table:
         (best,) = _greenest(parts, key[2].as_py(), key[3].as_py(), "year").values()

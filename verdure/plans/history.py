@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from verdure.llm.tables import saved
 from verdure.operators import history as hs
-from verdure.plans.rasters import ndvi_blocks
 from verdure.plans.spatial import zone_spans
 from verdure.plans.warehouse import mart_ndvi_monthly
 from verdure.sources import tables
@@ -23,8 +23,9 @@ def growing_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ground(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """NDVI of all scenes by the ground they show, and the areas' pixels on it."""
-    return hs.ground_pixels(ndvi_blocks(spark, root), tables.band_headers(spark, root)), materialize(zone_spans(spark, root))
+    """Both bands of all scenes by the ground they show, and the areas' pixels on it."""
+    scenes = saved(hs.scene_bands(tables.band_headers(spark, root)))  # as long as these rows are few, Spark broadcasts them and joins blocks in place
+    return hs.ground_bands(scenes, tables.band_blocks(spark, root, keep_copies=True)), materialize(zone_spans(spark, root))
 
 
 def declining_ground(spark: SparkSession, root: str) -> DataFrame:
