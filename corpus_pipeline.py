@@ -18,6 +18,7 @@ from verdure.llm.quality import rate_quality
 from verdure.llm.queries import tokenizer_file
 from verdure.llm.repeats import remove_repeats
 from verdure.llm.simhash import near_duplicates
+from verdure.llm.tables import saved
 from verdure.sources.scratch import scratch_root
 
 
@@ -36,7 +37,10 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return rate_quality(docs, labels, name="_perplexity", verdict="_accepted").where("_accepted").select(docs.columns)
+    rated = rate_quality(docs.select("doc_id", "lang", "text"), labels, name="_perplexity", verdict="_accepted")
+    junk = rated.where("NOT _accepted").select(F.col("lang").alias("_lang"), F.xxhash64("text").alias("_key")).distinct()
+    # As long as junk is rare, Spark broadcasts its keys and no text is shuffled.
+    return docs.join(saved(junk), docs["lang"].eqNullSafe(F.col("_lang")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import xxhash
 
+from verdure.llm import quality
 from verdure.llm.mixing import mix_sources
 from verdure.llm.quality import rate_quality
 from verdure.llm.repeats import without_repeats
@@ -183,3 +184,19 @@ def test_quality_limits_suit_unseen_text(spark):
     kept = [got[i] for i in range(len(trusted), len(rows))]
     assert sum(kept[:60]) >= 58 and sum(kept[60:120]) >= 58
     assert not any(kept[120:])
+
+
+def test_quality_reads_real_characters(spark, monkeypatch):
+    """Made-up Russian texts; the junk has other letters in the same places, eight further in the alphabet."""
+    rng = random.Random(8)
+    clean = lambda: " ".join("".join(rng.choices(["про", "на", "ла", "сто", "но"], k=rng.randint(1, 3))) for _ in range(60)) + "."
+    junk = lambda: "".join(chr(0x430 + (ord(c) - 0x430 + 8) % 32) if c >= "а" else c for c in clean())
+    rows = [(i, clean() if i < 90 else junk(), None, "ru", 1, 1) for i in range(100)] + [(100, "😀 " + clean(), None, "ru", 1, 1)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: (r.perplexity, r.accepted) for r in rate_quality(docs, labels).collect()}
+    assert sum(got[i][1] for i in range(60, 90)) >= 28 and not any(got[i][1] for i in range(90, 100))
+    # Grams that tasks don't hold are joined, to the same end.
+    monkeypatch.setattr(quality, "COMMON", 20)
+    joined = {r.doc_id: (r.perplexity, r.accepted) for r in rate_quality(docs, labels).collect()}
+    assert all(abs(joined[i][0] / got[i][0] - 1) < 1e-5 and joined[i][1] == got[i][1] for i in got)

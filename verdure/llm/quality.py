@@ -1,15 +1,14 @@
 """Tell clean text from junk by its perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney n-gram model over characters, one for
-each language. Characters are first mapped to a small alphabet, which bounds the model:
-it has at most ``SYMBOLS ** ORDER`` entries per language, whatever the corpus.
+The model is an interpolated modified Kneser-Ney n-gram model over the characters of the
+texts as they are, one for each language. It grows with the trusted text and stays
+sharded: its counts are built, and texts are rated, by joins.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +21,10 @@ ORDER = 4
 FOLDS = 4
 #: Languages with fewer trusted texts share a model.
 FEW = 250
-#: a-z, eight groups of other letters, capital, digit, space, line end, full stop, comma, other.
-SYMBOLS = 41
-_CAPITAL, _DIGIT, _SPACE, _LINE, _STOP, _COMMA, _OTHER = range(34, 41)
+#: Tasks hold models of up to this many grams whole. Of larger ones they hold the most frequent grams, and all others are joined.
+COMMON = 2_000_000
 _MERGE = 500_000
-_FIRST = "0"  # symbols are written as consecutive characters from here
+_BITS = 16  # a character is a UTF-16 unit, so a gram of the full order is a 64-bit number
 
 
 def _lang() -> Column:
@@ -37,42 +35,24 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
 
 
-@lru_cache(1)
-def _alphabet() -> np.ndarray:
-    """The symbol of each character of the basic plane."""
-    table = np.full(1 << 16, _OTHER, np.uint8)
-    for code in range(1 << 16):
-        char = chr(code)
-        if char.isspace():
-            table[code] = _LINE if char == "\n" else _SPACE
-        elif char.isalpha():
-            if char != char.lower():
-                table[code] = _CAPITAL
-            else:
-                table[code] = code - 97 if "a" <= char <= "z" else 26 + code % 8
-        elif char.isdigit():
-            table[code] = _DIGIT
-    table[[ord("."), ord(",")]] = _STOP, _COMMA
-    return table
-
-
-def _symbols(text: str, table: np.ndarray) -> np.ndarray:
-    """A text as symbols, after the line end that every text starts with."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    return np.concatenate([np.full(ORDER - 1, _LINE, np.uint8), table[np.minimum(codes, 0xFFFF)]])
-
-
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """The number of each gram of the full order, in place order."""
-    last = len(codes) - ORDER + 1
-    grams = codes[:last].astype(np.int32)
-    for place in range(1, ORDER):
-        grams = grams * SYMBOLS + codes[place : last + place]
-    return grams
+def _last(gram: Column, size: int) -> Column:
+    """The last ``size`` characters of a gram."""
+    return gram if size == ORDER else gram.bitwiseAND(F.lit((1 << _BITS * size) - 1))
+
+
+def _context(gram: Column) -> Column:
+    """A gram without its last character."""
+    return F.shiftrightunsigned(gram, _BITS)
 
 
-def _spelt(gram: int) -> str:
-    return "".join(chr(ord(_FIRST) + gram // SYMBOLS**place % SYMBOLS) for place in reversed(range(ORDER)))
+def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of the full order in a text, which starts after line ends, and their counts."""
+    codes = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-16-le", "surrogatepass"), np.uint16)
+    last = len(codes) - ORDER + 1
+    grams = np.zeros(last, np.uint64)
+    for place in range(ORDER):
+        grams = grams << np.uint64(_BITS) | codes[place : last + place]
+    return np.unique(grams.view(np.int64), return_counts=True)
 
 
 class _Sums:
@@ -99,16 +79,16 @@ class _Sums:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each gram occurs in a task's texts, by language and fold.
 
-    The empty gram counts the texts themselves.
+    A null gram counts the texts themselves.
     """
-    table, totals = _alphabet(), defaultdict(_Sums)
+    totals = defaultdict(_Sums)
     for batch in batches:
         for text, lang, fold in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), batch["fold"].to_pylist()):
-            totals[lang, fold].add(*np.unique(_grams(_symbols(text, table)), return_counts=True))
+            totals[lang, fold].add(*_grams(text))
     for (lang, fold), sums in totals.items():
         found, counts = sums.merged()
-        grams, n = ["", *map(_spelt, found.tolist())], [sums.texts, *counts.tolist()]
-        columns = [pa.array([lang] * len(n), pa.string()), pa.array([fold] * len(n), pa.int32()), pa.array(grams, pa.string()), pa.array(n, pa.int64())]
+        n = pa.array([sums.texts, *counts.tolist()], pa.int64())
+        columns = [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(fold, pa.int32()), len(n)), pa.array([None, *found.tolist()], pa.int64()), n]
         yield pa.RecordBatch.from_arrays(columns, ["lang", "fold", "gram", "n"])
 
 
@@ -118,36 +98,39 @@ def count_grams(trusted: DataFrame) -> DataFrame:
     Null and empty texts are ignored, and a null language is a language of its own.
     """
     texts = trusted.where("text != ''").select(_lang().alias("lang"), _fold().alias("fold"), "text")
-    counted = texts.mapInArrow(_count, "lang string, fold int, gram string, n long")
+    counted = texts.mapInArrow(_count, "lang string, fold int, gram long, n long")
     return counted.groupBy("lang", "fold", "gram").agg(F.sum("n").alias("n"))
 
 
 def train(counts: DataFrame) -> DataFrame:
-    """Model rows from ``model, gram, n``, the grams of the full order: ``model, gram, seen, backoff``.
+    """Model rows from ``model, gram, n``, the grams of the full order: ``model, size, gram, seen, backoff, n``.
 
-    ``seen`` is the probability of a gram's last symbol after the others, with the
+    ``seen`` is the probability of a gram's last character after the others, with the
     shorter contexts mixed in. ``backoff`` is the weight that a gram, as a context, leaves
-    to its shorter context. Either is null where the gram doesn't occur in that role.
+    to its shorter context. Either is null where the gram doesn't occur in that role. The
+    empty gram's ``seen`` is the equal share of each character, one of which stands for all new ones.
 
     Counts stay sharded: grams, their continuations and their context totals are joined
     on model and context, one order after the other.
     """
     counts = {ORDER: saved(counts)}
     for order in range(ORDER - 1, 0, -1):
-        # A shorter gram counts the different symbols seen before it.
-        counts[order] = counts[order + 1].groupBy("model", F.expr("substr(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
-    model, lower = None, None
+        # A shorter gram counts the different characters seen before it.
+        counts[order] = counts[order + 1].groupBy("model", _last(F.col("gram"), order).alias("gram")).agg(F.count("*").alias("n"))
+    none = F.lit(None).cast("double")
+    lower = counts[1].groupBy("model").agg((1 / (F.count("*") + 1)).alias("seen")).select("model", F.lit(0).cast("long").alias("gram"), "seen")
+    model = lower.select("model", F.lit(0).alias("size"), "gram", "seen", none.alias("backoff"), F.lit(0).cast("long").alias("n"))
     for order in range(1, ORDER + 1):
         probable = saved(_order(counts[order], lower, order))
         lower = probable.select("model", "gram", "seen")
         weights = probable.groupBy("model", F.col("context").alias("gram")).agg(F.first("left").alias("backoff"))
-        rows = lower.withColumn("backoff", F.lit(None).cast("double")).unionByName(weights.withColumn("seen", F.lit(None).cast("double")))
-        model = rows if model is None else model.unionByName(rows)
-    return model.groupBy("model", "gram").agg(F.max("seen").alias("seen"), F.max("backoff").alias("backoff"))
+        model = model.unionByName(probable.select("model", F.lit(order).alias("size"), "gram", "seen", none.alias("backoff"), "n"))
+        model = model.unionByName(weights.select("model", F.lit(order - 1).alias("size"), "gram", none.alias("seen"), "backoff", F.lit(0).cast("long").alias("n")))
+    return model.groupBy("model", "size", "gram").agg(*[F.max(c).alias(c) for c in ("seen", "backoff", "n")])
 
 
-def _order(counts: DataFrame, lower: DataFrame | None, order: int) -> DataFrame:
-    """Probabilities of the grams of one order: ``lang, gram, context, seen, left``."""
+def _order(counts: DataFrame, lower: DataFrame, order: int) -> DataFrame:
+    """Probabilities of the grams of one order: ``model, gram, n, context, seen, left``."""
     often = [F.count_if(F.col("n") == k).cast("double").alias(f"n{k}") for k in (1, 2, 3, 4)]
     rates = counts.groupBy("model").agg(*often)
     base = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
@@ -155,78 +138,105 @@ def _order(counts: DataFrame, lower: DataFrame | None, order: int) -> DataFrame:
     rates = rates.select("model", *[F.least(F.greatest(c, F.lit(0.1)), F.lit(k * 0.9)).alias(f"cut{k}") for k, c in enumerate(cuts, 1)])
     cut = F.when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3"))
     grams = counts.join(F.broadcast(rates), "model")  # one row per model
-    grams = grams.withColumns({"context": F.expr(f"substr(gram, 1, {order - 1})"), "shorter": F.expr("substr(gram, 2)"), "cut": cut})
+    grams = grams.withColumns({"context": _context(F.col("gram")), "shorter": _last(F.col("gram"), order - 1), "cut": cut})
     totals = grams.groupBy("model", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
     grams = grams.join(totals, ["model", "context"])
-    if lower is None:
-        grams = grams.withColumn("below", F.lit(1.0 / SYMBOLS))
-    else:
-        grams = grams.join(lower.select("model", F.col("gram").alias("shorter"), F.col("seen").alias("below")), ["model", "shorter"])
+    grams = grams.join(lower.select("model", F.col("gram").alias("shorter"), F.col("seen").alias("below")), ["model", "shorter"])
     left = F.col("cuts") / F.col("total")
-    return grams.select("model", "gram", "context", ((F.col("n") - F.col("cut")) / F.col("total") + left * F.col("below")).alias("seen"), left.alias("left"))
-
-
-def _dense(grams: np.ndarray, seen: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """Minus the logarithm of each gram's probability, for all grams of the full order."""
-    sizes = np.char.str_len(grams)
-    index = np.zeros(len(grams), np.int64)
-    for place in range(ORDER):
-        has = sizes > place
-        index[has] = index[has] * SYMBOLS + [ord(g[place]) - ord(_FIRST) for g in grams[has]]
-    below = np.full(1, 1.0 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        weight = np.ones(SYMBOLS ** (order - 1))
-        use = (sizes == order - 1) & ~np.isnan(backoff)
-        weight[index[use]] = backoff[use]
-        # The context's first symbol is dropped: the lower order repeats for each value of it.
-        table = np.tile(below, SYMBOLS) if order > 1 else np.full(SYMBOLS, below[0])
-        table = table * np.repeat(weight, SYMBOLS)
-        use = (sizes == order) & ~np.isnan(seen)
-        table[index[use]] = seen[use]
-        below = table
-    return -np.log(below).astype(np.float32)
+    return grams.select("model", "gram", "n", "context", ((F.col("n") - F.col("cut")) / F.col("total") + left * F.col("below")).alias("seen"), left.alias("left"))
 
 
-class _Shards:
-    """Model rows by model. A worker lays a model out once, and later tasks use that."""
+def _costs(wanted: DataFrame, models: DataFrame) -> DataFrame:
+    """Minus the logarithm of the probability of each wanted ``model, gram``, as ``each``."""
+    gram, context = F.col("gram"), _context(F.col("gram"))
+    part = lambda role, size, of: F.struct(F.lit(role).alias("role"), F.lit(size).alias("size"), _last(of, size).alias("gram"))
+    parts = F.array(*[part("seen", k, gram) for k in range(ORDER + 1)], *[part("backoff", k, context) for k in range(ORDER)])
+    keys = wanted.distinct().select("model", F.col("gram").alias("whole"), F.explode(parts).alias("p")).select("model", "whole", "p.*")
+    value = lambda role, k: F.max(F.when((F.col("role") == role) & (F.col("size") == k), F.col(role)))
+    chance = value("seen", 0)
+    for k in range(1, ORDER + 1):
+        chance = F.coalesce(value("seen", k), F.coalesce(value("backoff", k - 1), F.lit(1.0)) * chance)
+    found = keys.join(models, ["model", "size", "gram"]).groupBy("model", "whole").agg((-F.log(chance)).alias("each"))
+    return found.withColumnRenamed("whole", "gram")
 
-    def __init__(self, rows: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
-        self.rows = rows
-        self.dense: dict[str, np.ndarray] = {}
 
-    def table(self, model: str) -> np.ndarray | None:
-        if model not in self.dense and model in self.rows:
-            self.dense[model] = _dense(*self.rows[model])
-        return self.dense.get(model)
+def _lower_chances(grams: np.ndarray, orders: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Probabilities of grams that a whole model doesn't have, from its shorter ones.
 
+    ``orders`` holds the sorted grams of each size with their ``seen`` and ``backoff``.
+    """
 
-def perplexity(docs: DataFrame, models: DataFrame, which: Column, name: str = "perplexity") -> DataFrame:
-    """``docs`` plus the perplexity per character of each text under the model ``which`` names.
-
-    The models' size is bounded, so their rows go to every task, each model's as one
-    shard that is laid out when a text needs it. No text is shuffled. Texts that are null
-    or empty, or whose model doesn't exist, get null.
+    def find(size: int, column: int, wanted: np.ndarray) -> np.ndarray:
+        wanted, known = (wanted & np.uint64((1 << _BITS * size) - 1)).view(np.int64), orders[size][0]
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        return np.where(known[at] == wanted, orders[size][column][at], np.nan)
+
+    grams = grams.view(np.uint64)
+    chance = find(0, 1, grams)
+    for size in range(1, ORDER + 1):
+        weight = find(size - 1, 2, grams >> np.uint64(_BITS))
+        chance = chance * np.where(np.isnan(weight), 1.0, weight)
+        if size < ORDER:
+            seen = find(size, 1, grams)
+            chance = np.where(np.isnan(seen), chance, seen)
+    return chance
+
+
+def perplexity(texts: DataFrame, models: DataFrame, which: Column, name: str = "perplexity") -> DataFrame:
+    """``text_key, model`` and the perplexity per character of each text under every model in ``which``.
+
+    ``text_key`` is the text's xxhash64. The most frequent grams are looked up where the text
+    is read, so no text is shuffled; only its other grams are joined with the models, unless
+    these are small enough for every task.
+    Texts that are null or empty, and models that don't exist, have no row.
     """
-    docs = docs.drop(name)
-    shards = models.groupBy("model").agg(F.collect_list(F.struct("gram", "seen", "backoff")).alias("rows"))
-    tables = {}
-    for model, rows in ((r["model"], r["rows"]) for r in shards.toLocalIterator()):
-        number = lambda k: np.array([np.nan if r[k] is None else r[k] for r in rows], np.float32)
-        tables[model] = (np.array([r["gram"] for r in rows]), number("seen"), number("backoff"))
-    shared = docs.sparkSession.sparkContext.broadcast(_Shards(tables))
-    fields, schema = docs.columns, docs.selectExpr("*", f"CAST(NULL AS double) AS `{name}`").schema
+    common = models.where(F.col("size") == ORDER).where("n > 0").orderBy(F.desc("n"), "model", "gram").limit(COMMON)
+    common = common.select("model", "gram", (-F.log("seen")).cast("float").alias("cost")).toArrow().sort_by([("model", "ascending"), ("gram", "ascending")])
+    names, first = np.unique(common["model"].to_numpy(), return_index=True)
+    ends, grams, costs = [*first[1:], len(common)], common["gram"].to_numpy(), common["cost"].to_numpy()
+    tables = {r["model"]: (grams[:0], costs[:0]) for r in models.where("size = 0").select("model").distinct().collect()}
+    tables |= {model: (grams[a:b], costs[a:b]) for model, a, b in zip(names, first, ends)}
+    orders = defaultdict(list)
+    if models.where((F.col("size") == ORDER) & (F.col("n") > 0)).count() <= COMMON:
+        for size in range(ORDER):
+            part = models.where(F.col("size") == size).select("model", "gram", "seen", "backoff").toArrow().sort_by([("model", "ascending"), ("gram", "ascending")])
+            of, first = np.unique(part["model"].to_numpy(), return_index=True)
+            for model, a, b in zip(of, first, [*first[1:], len(part)]):
+                orders[model].append(tuple(part[c].to_numpy()[a:b] for c in ("gram", "seen", "backoff")))
+    shared = texts.sparkSession.sparkContext.broadcast({model: (*table, orders.get(model)) for model, table in tables.items()})
+    fields = ["text_key", "model", "gram", "n", "cost"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _alphabet()
         for batch in batches:
-            scores = []
-            for text, model in zip(batch.column(fields.index("text")), batch.column(len(fields))):
-                text = text.as_py()
-                costs = shared.value.table(model.as_py()) if text else None
-                scores.append(None if costs is None else float(np.exp(costs[_grams(_symbols(text, table))].mean(dtype=np.float64))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], [*fields, name])
-
-    return docs.select("*", which.alias("_which")).mapInArrow(run, schema)
+            keys, models, rest, counts, sums = [], [], [], [], []
+            for key, text, names in zip(*(batch[c] for c in ("text_key", "text", "which"))):
+                grams, n = _grams(text.as_py())
+                for model in names.as_py():
+                    if model not in shared.value:
+                        continue
+                    known, cost, lower = shared.value[model]
+                    at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+                    held = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+                    other, total = grams[~held], float(n[held] @ cost[at[held]].astype(float))
+                    if lower:
+                        total -= float(n[~held] @ np.log(_lower_chances(other, lower)))
+                        held[:], other = True, other[:0]
+                    keys += [key.as_py()] * (len(other) + 1)
+                    models += [model] * (len(other) + 1)
+                    rest += [None, *other.tolist()]
+                    counts += [int(n.sum()), *n[~held].tolist()]
+                    sums += [total, *[None] * len(other)]
+            types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((keys, models, rest, counts, sums), types)], fields)
+
+    read = texts.where("text != ''").select(F.xxhash64("text").alias("text_key"), "text", which.alias("which"))
+    rows = saved(read.mapInArrow(run, "text_key long, model string, gram long, n long, cost double"))
+    rest = rows.where("gram IS NOT NULL").select("text_key", "model", "gram", "n")
+    joined = rest.join(_costs(rest.select("model", "gram"), models), ["model", "gram"])
+    sums = rows.where("gram IS NULL").select("text_key", "model", "n", "cost")
+    sums = sums.unionByName(joined.select("text_key", "model", F.lit(0).cast("long").alias("n"), (F.col("n") * F.col("each")).alias("cost")))
+    # Equal texts add up to the same mean.
+    return sums.groupBy("text_key", "model").agg(F.exp(F.sum("cost") / F.sum("n")).alias(name))
 
 
 def rate_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.999, name: str = "perplexity", verdict: str = "accepted") -> DataFrame:
@@ -249,26 +259,26 @@ def rate_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.999, na
     good = saved(good)  # as long as these ids are few, Spark broadcasts them and no text is shuffled
     texts = docs.select("doc_id", "lang", "text")
     counts = saved(count_grams(texts.join(good, "doc_id", "left_semi")))
-    sizes = counts.where("gram = ''").groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = counts.where("gram IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     few = [r["lang"] for r in sizes.where(F.col("n") < FEW).collect()]
     # A model is named by the fold it leaves out, if any, and by its language after a slash, if it has one.
     own, shared = F.concat(F.lit("/"), _lang()), F.lit("")
     mine = F.when(_lang().isin(few), shared).otherwise(own)
     uses = F.array_distinct(F.array(mine, shared)) if few else F.array(mine)
     without = F.filter(F.array(F.lit(None).cast("int"), *map(F.lit, range(FOLDS))), lambda fold: ~fold.eqNullSafe(F.col("fold")))
-    parts = counts.where("gram != ''").withColumn("use", F.explode(uses)).withColumn("without", F.explode(without))
+    parts = counts.where("gram IS NOT NULL").withColumn("use", F.explode(uses)).withColumn("without", F.explode(without))
     parts = parts.groupBy(F.concat(F.coalesce(F.col("without").cast("string"), F.lit("")), "use").alias("model"), "gram").agg(F.sum("n").alias("n"))
     models = saved(train(parts))
     whole = F.col("model").rlike("^(/|$)")
 
-    # Only ids and scores meet the labels here: scoring again costs less than shuffling texts again.
-    unseen = models.where(~whole)
-    known = None
-    for use in [own, shared] if few else [own]:
-        scored = perplexity(texts, unseen, F.concat(_fold().cast("string"), use), name).select("doc_id", _lang().alias("_lang"), use.alias("_model"), name)
-        known = scored if known is None else known.unionByName(scored)
-    known = known.join(good, "doc_id", "left_semi").groupBy("_model", "_lang").agg(F.percentile_approx(name, quantile, F.lit(10000)).alias("_bound"))
-    bounds = known.groupBy(F.col("_model").alias("_key")).agg(F.max("_bound").alias("_bound"))
-    rated = perplexity(docs, models.where(whole), mine, name).withColumn("_model", mine)
-    rated = rated.join(F.broadcast(saved(bounds)), F.col("_model") == F.col("_key"), "left")  # one row per model
-    return rated.withColumn(verdict, ~F.coalesce(F.col(name) > F.col("_bound"), F.lit(False))).drop("_model", "_key", "_bound")
+    # Only keys and scores meet the labels and documents here, no texts.
+    folds = [F.concat(_fold().cast("string"), use) for use in ([own, shared] if few else [own])]
+    scores = saved(perplexity(texts, models, F.array(mine, *folds), name))
+    known = texts.where("text != ''").select("doc_id", _lang().alias("_lang"), F.xxhash64("text").alias("text_key"), F.explode(F.array(*folds)).alias("model"))
+    known = known.join(good, "doc_id", "left_semi").join(scores, ["text_key", "model"])
+    known = known.groupBy(F.expr("substr(model, 2)").alias("_model"), "_lang").agg(F.percentile_approx(name, quantile, F.lit(10000)).alias("_bound"))
+    bounds = saved(known.groupBy(F.col("_model").alias("model")).agg(F.max("_bound").alias("_bound")))
+    rated = scores.join(F.broadcast(bounds), "model", "left")  # one row per model
+    rated = rated.select(F.col("text_key").alias("_key"), F.col("model").alias("_model"), name, (~F.coalesce(F.col(name) > F.col("_bound"), F.lit(False))).alias(verdict))
+    found = docs.drop(name, verdict).join(rated, (F.xxhash64("text") == F.col("_key")) & (mine == F.col("_model")), "left")
+    return found.withColumn(verdict, F.coalesce(verdict, F.lit(True))).drop("_key", "_model")
