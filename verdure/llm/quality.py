@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdure.llm.tables import saved
@@ -107,30 +107,33 @@ def train(counts: DataFrame) -> DataFrame:
 
     ``seen`` is the probability of a gram's last character after the others, with the
     shorter contexts mixed in. ``backoff`` is the weight that a gram, as a context, leaves
-    to its shorter context. Either is null where the gram doesn't occur in that role. The
-    empty gram's ``seen`` is the equal share of each character, one of which stands for all new ones.
+    to its shorter context. A gram has a row for each of these roles in which it occurs, and
+    the other role's column is null. The empty gram's ``seen`` is the equal share of each
+    character, one of which stands for all new ones.
 
-    Counts stay sharded: grams, their continuations and their context totals are joined
-    on model and context, one order after the other.
+    Counts stay sharded: each order's are saved, so that the next one's plan stays short, and
+    are joined with the probabilities of the order below.
     """
     counts = {ORDER: saved(counts)}
     for order in range(ORDER - 1, 0, -1):
         # A shorter gram counts the different characters seen before it.
-        counts[order] = counts[order + 1].groupBy("model", _last(F.col("gram"), order).alias("gram")).agg(F.count("*").alias("n"))
-    none = F.lit(None).cast("double")
-    lower = counts[1].groupBy("model").agg((1 / (F.count("*") + 1)).alias("seen")).select("model", F.lit(0).cast("long").alias("gram"), "seen")
-    model = lower.select("model", F.lit(0).alias("size"), "gram", "seen", none.alias("backoff"), F.lit(0).cast("long").alias("n"))
+        counts[order] = saved(counts[order + 1].groupBy("model", _last(F.col("gram"), order).alias("gram")).agg(F.count("*").alias("n")))
+    none, zero = F.lit(None).cast("double"), F.lit(0).cast("long")
+    lower = saved(counts[1].groupBy("model").agg((1 / (F.count("*") + 1)).alias("seen")).select("model", zero.alias("gram"), "seen"))
+    model = lower.select("model", F.lit(0).alias("size"), "gram", "seen", none.alias("backoff"), zero.alias("n"))
     for order in range(1, ORDER + 1):
         probable = saved(_order(counts[order], lower, order))
         lower = probable.select("model", "gram", "seen")
-        weights = probable.groupBy("model", F.col("context").alias("gram")).agg(F.first("left").alias("backoff"))
-        model = model.unionByName(probable.select("model", F.lit(order).alias("size"), "gram", "seen", none.alias("backoff"), "n"))
-        model = model.unionByName(weights.select("model", F.lit(order - 1).alias("size"), "gram", none.alias("seen"), "backoff", F.lit(0).cast("long").alias("n")))
-    return model.groupBy("model", "size", "gram").agg(*[F.max(c).alias(c) for c in ("seen", "backoff", "n")])
+        weights = probable.where("gram = first").select("model", F.lit(order - 1).alias("size"), F.col("context").alias("gram"), none.alias("seen"), F.col("left").alias("backoff"), zero.alias("n"))
+        model = model.unionByName(probable.select("model", F.lit(order).alias("size"), "gram", "seen", none.alias("backoff"), "n")).unionByName(weights)
+    return model
 
 
 def _order(counts: DataFrame, lower: DataFrame, order: int) -> DataFrame:
-    """Probabilities of the grams of one order: ``model, gram, n, context, seen, left``."""
+    """Probabilities of the grams of one order: ``model, gram, n, context, first, seen, left``.
+
+    ``first`` is the smallest gram of the same context.
+    """
     often = [F.count_if(F.col("n") == k).cast("double").alias(f"n{k}") for k in (1, 2, 3, 4)]
     rates = counts.groupBy("model").agg(*often)
     base = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
@@ -138,12 +141,12 @@ def _order(counts: DataFrame, lower: DataFrame, order: int) -> DataFrame:
     rates = rates.select("model", *[F.least(F.greatest(c, F.lit(0.1)), F.lit(k * 0.9)).alias(f"cut{k}") for k, c in enumerate(cuts, 1)])
     cut = F.when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3"))
     grams = counts.join(F.broadcast(rates), "model")  # one row per model
-    grams = grams.withColumns({"context": _context(F.col("gram")), "shorter": _last(F.col("gram"), order - 1), "cut": cut})
-    totals = grams.groupBy("model", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
-    grams = grams.join(totals, ["model", "context"])
+    grams = grams.select("model", "gram", "n", _context(F.col("gram")).alias("context"), _last(F.col("gram"), order - 1).alias("shorter"), cut.alias("cut"))
+    after = Window.partitionBy("model", "context")  # at most one row for each character
+    grams = grams.withColumns({"total": F.sum("n").over(after), "cuts": F.sum("cut").over(after), "first": F.min("gram").over(after)})
     grams = grams.join(lower.select("model", F.col("gram").alias("shorter"), F.col("seen").alias("below")), ["model", "shorter"])
     left = F.col("cuts") / F.col("total")
-    return grams.select("model", "gram", "n", "context", ((F.col("n") - F.col("cut")) / F.col("total") + left * F.col("below")).alias("seen"), left.alias("left"))
+    return grams.select("model", "gram", "n", "context", "first", ((F.col("n") - F.col("cut")) / F.col("total") + left * F.col("below")).alias("seen"), left.alias("left"))
 
 
 def _costs(wanted: DataFrame, models: DataFrame) -> DataFrame:
@@ -160,28 +163,42 @@ def _costs(wanted: DataFrame, models: DataFrame) -> DataFrame:
     return found.withColumnRenamed("whole", "gram")
 
 
-def _lower_chances(grams: np.ndarray, orders: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+def _lower_chances(grams: np.ndarray, orders: list[dict[str, tuple[np.ndarray, np.ndarray]]]) -> np.ndarray:
     """Probabilities of grams that a whole model doesn't have, from its shorter ones.
 
-    ``orders`` holds the sorted grams of each size with their ``seen`` and ``backoff``.
+    ``orders`` holds, for each size, the sorted grams with their ``seen`` and those with their ``backoff``.
     """
 
-    def find(size: int, column: int, wanted: np.ndarray) -> np.ndarray:
-        wanted, known = (wanted & np.uint64((1 << _BITS * size) - 1)).view(np.int64), orders[size][0]
+    def find(size: int, role: str, wanted: np.ndarray) -> np.ndarray:
+        wanted, (known, values) = (wanted & np.uint64((1 << _BITS * size) - 1)).view(np.int64), orders[size][role]
         at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        return np.where(known[at] == wanted, orders[size][column][at], np.nan)
+        return np.where(known[at] == wanted, values[at], np.nan)
 
     grams = grams.view(np.uint64)
-    chance = find(0, 1, grams)
+    chance = find(0, "seen", grams)
     for size in range(1, ORDER + 1):
-        weight = find(size - 1, 2, grams >> np.uint64(_BITS))
+        weight = find(size - 1, "backoff", grams >> np.uint64(_BITS))
         chance = chance * np.where(np.isnan(weight), 1.0, weight)
         if size < ORDER:
-            seen = find(size, 1, grams)
+            seen = find(size, "seen", grams)
             chance = np.where(np.isnan(seen), chance, seen)
     return chance
 
 
+def _by_model(rows: DataFrame, value: Column, names: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The sorted grams of each model, and their values."""
+    place = F.array_position(F.array(*map(F.lit, names)), F.col("model")).cast("short")
+    table = rows.select(place.alias("place"), "gram", value.alias("value")).toArrow()
+    places, grams, values = (table[c].to_numpy() for c in ("place", "gram", "value"))
+    del table
+    found = {}
+    for number, name in enumerate(names, 1):
+        own = np.flatnonzero(places == number)
+        own = own[np.argsort(grams[own])]
+        found[name] = grams[own], values[own]
+    return found
+
+
 def perplexity(texts: DataFrame, models: DataFrame, which: Column, name: str = "perplexity") -> DataFrame:
     """``text_key, model`` and the perplexity per character of each text under every model in ``which``.
 
@@ -190,20 +207,13 @@ def perplexity(texts: DataFrame, models: DataFrame, which: Column, name: str = "
     these are small enough for every task.
     Texts that are null or empty, and models that don't exist, have no row.
     """
-    common = models.where(F.col("size") == ORDER).where("n > 0").orderBy(F.desc("n"), "model", "gram").limit(COMMON)
-    common = common.select("model", "gram", (-F.log("seen")).cast("float").alias("cost")).toArrow().sort_by([("model", "ascending"), ("gram", "ascending")])
-    names, first = np.unique(common["model"].to_numpy(), return_index=True)
-    ends, grams, costs = [*first[1:], len(common)], common["gram"].to_numpy(), common["cost"].to_numpy()
-    tables = {r["model"]: (grams[:0], costs[:0]) for r in models.where("size = 0").select("model").distinct().collect()}
-    tables |= {model: (grams[a:b], costs[a:b]) for model, a, b in zip(names, first, ends)}
-    orders = defaultdict(list)
-    if models.where((F.col("size") == ORDER) & (F.col("n") > 0)).count() <= COMMON:
-        for size in range(ORDER):
-            part = models.where(F.col("size") == size).select("model", "gram", "seen", "backoff").toArrow().sort_by([("model", "ascending"), ("gram", "ascending")])
-            of, first = np.unique(part["model"].to_numpy(), return_index=True)
-            for model, a, b in zip(of, first, [*first[1:], len(part)]):
-                orders[model].append(tuple(part[c].to_numpy()[a:b] for c in ("gram", "seen", "backoff")))
-    shared = texts.sparkSession.sparkContext.broadcast({model: (*table, orders.get(model)) for model, table in tables.items()})
+    full = models.where(F.col("size") == ORDER)
+    sizes = {r["model"]: r["n"] for r in models.groupBy("model").agg(F.count_if(F.col("size") == ORDER).alias("n")).collect()}
+    names, whole = sorted(sizes), sum(sizes.values()) <= COMMON
+    common = _by_model(full if whole else full.orderBy(F.desc("n"), "model", "gram").limit(COMMON), (-F.log("seen")).cast("float"), names)
+    orders = [{role: _by_model(models.where((F.col("size") == size) & F.col(role).isNotNull()), F.col(role), names) for role in ("seen", "backoff")} for size in range(ORDER if whole else 0)]
+    shared = texts.sparkSession.sparkContext.broadcast({m: (*common[m], [{role: found[m] for role, found in order.items()} for order in orders]) for m in names})
+    del common, orders
     fields = ["text_key", "model", "gram", "n", "cost"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,13 +240,17 @@ def perplexity(texts: DataFrame, models: DataFrame, which: Column, name: str = "
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((keys, models, rest, counts, sums), types)], fields)
 
     read = texts.where("text != ''").select(F.xxhash64("text").alias("text_key"), "text", which.alias("which"))
-    rows = saved(read.mapInArrow(run, "text_key long, model string, gram long, n long, cost double"))
+    rows = read.mapInArrow(run, "text_key long, model string, gram long, n long, cost double")
+    # Equal texts add up to the same mean.
+    mean = F.exp(F.sum("cost") / F.sum("n")).alias(name)
+    if whole:
+        return rows.groupBy("text_key", "model").agg(mean)
+    rows = saved(rows)
     rest = rows.where("gram IS NOT NULL").select("text_key", "model", "gram", "n")
     joined = rest.join(_costs(rest.select("model", "gram"), models), ["model", "gram"])
     sums = rows.where("gram IS NULL").select("text_key", "model", "n", "cost")
     sums = sums.unionByName(joined.select("text_key", "model", F.lit(0).cast("long").alias("n"), (F.col("n") * F.col("each")).alias("cost")))
-    # Equal texts add up to the same mean.
-    return sums.groupBy("text_key", "model").agg(F.exp(F.sum("cost") / F.sum("n")).alias(name))
+    return sums.groupBy("text_key", "model").agg(mean)
 
 
 def rate_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.999, name: str = "perplexity", verdict: str = "accepted") -> DataFrame:
