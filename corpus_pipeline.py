@@ -37,8 +37,8 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rated = rate_quality(docs.select("doc_id", "lang", "text"), labels, name="_perplexity", verdict="_accepted")
-    junk = rated.where("NOT _accepted").select(F.col("lang").alias("_lang"), F.xxhash64("text").alias("_key")).distinct()
+    rated = rate_quality(docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("text_key")), labels, name="_perplexity", verdict="_accepted")
+    junk = rated.where("NOT _accepted").select(F.col("lang").alias("_lang"), F.col("text_key").alias("_key")).distinct()
     # As long as junk is rare, Spark broadcasts its keys and no text is shuffled.
     return docs.join(saved(junk), docs["lang"].eqNullSafe(F.col("_lang")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
 

@@ -200,3 +200,31 @@ def test_quality_reads_real_characters(spark, monkeypatch):
     monkeypatch.setattr(quality, "COMMON", 20)
     joined = {r.doc_id: (r.perplexity, r.accepted) for r in rate_quality(docs, labels).collect()}
     assert all(abs(joined[i][0] / got[i][0] - 1) < 1e-5 and joined[i][1] == got[i][1] for i in got)
+
+
+def test_quality_shuffles_few_texts(spark, monkeypatch, capsys):
+    """Made-up texts. Tables count as too large to broadcast, and each plan is read as Spark prints it."""
+    rows = [(i, f"made up text {i % 7} {i}", None, "en", 1, 1) for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 40, 2)], "doc_id long, quality int, toxic int")
+    plans, save = [], quality.saved
+
+    def steps(df):
+        df.explain("formatted")
+        return re.split(r"\n\(\d+\) ", capsys.readouterr().out)[1:]
+
+    monkeypatch.setattr(quality, "saved", lambda df: (plans.append(steps(df)), save(df))[1])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rated = rate_quality(docs, labels).drop("text")
+        moved = lambda plan: [k for k, step in enumerate(plan) if step.startswith("Exchange") and re.search(r"\btext#", step)]
+        assert not moved(steps(rated)) and rated.count() == 40
+        trusted = [plan for plan in plans if moved(plan)]
+        assert len(trusted) == 1
+        # Most other texts are gone before the shuffle.
+        assert any(step.startswith("BroadcastHashJoin") and "LeftSemi" in step for step in trusted[0][: moved(trusted[0])[0]])
+        # No order of the model computes those around it again.
+        assert max(sum(step.startswith("Exchange") for step in plan) for plan in plans) <= 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -24,6 +24,7 @@ FEW = 250
 #: Tasks hold models of up to this many grams whole. Of larger ones they hold the most frequent grams, and all others are joined.
 COMMON = 2_000_000
 _MERGE = 500_000
+_SLOTS = 1 << 25
 _BITS = 16  # a character is a UTF-16 unit, so a gram of the full order is a 64-bit number
 
 
@@ -31,6 +32,21 @@ def _lang() -> Column:
     return F.coalesce("lang", F.lit(""))
 
 
+def _of_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` whose ``doc_id`` is among ``ids``.
+
+    A broadcast table of bits, whose size is bounded, tells most other texts before the
+    exact join, which may have to shuffle what it reads.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bits = ids.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    bits = bits.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    # Spark would move the exact join below an inner one, but not below another semi-join.
+    likely = texts.join(F.broadcast(bits), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+    return likely.join(ids, "doc_id", "left_semi")
+
+
 def _fold() -> Column:
     return F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
 
@@ -270,9 +286,9 @@ def rate_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.999, na
     accepted, as nothing speaks against them. Every row and column of ``docs`` is kept.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("_good"), F.max("toxic").alias("_toxic")).where("_good = 1 and _toxic = 0").select("doc_id")
-    good = saved(good)  # as long as these ids are few, Spark broadcasts them and no text is shuffled
+    good = saved(good)
     texts = docs.select("doc_id", "lang", "text")
-    counts = saved(count_grams(texts.join(good, "doc_id", "left_semi")))
+    counts = saved(count_grams(_of_ids(texts, good)))
     sizes = counts.where("gram IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     few = [r["lang"] for r in sizes.where(F.col("n") < FEW).collect()]
     # A model is named by the fold it leaves out, if any, and by its language after a slash, if it has one.
@@ -294,5 +310,6 @@ def rate_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.999, na
     bounds = saved(known.groupBy(F.col("_model").alias("model")).agg(F.max("_bound").alias("_bound")))
     rated = scores.join(F.broadcast(bounds), "model", "left")  # one row per model
     rated = rated.select(F.col("text_key").alias("_key"), F.col("model").alias("_model"), name, (~F.coalesce(F.col(name) > F.col("_bound"), F.lit(False))).alias(verdict))
-    found = docs.drop(name, verdict).join(rated, (F.xxhash64("text") == F.col("_key")) & (mine == F.col("_model")), "left")
+    # The keys are columns of their own, so texts that the caller drops aren't shuffled.
+    found = docs.drop(name, verdict).withColumns({"_key": F.xxhash64("text"), "_model": mine}).join(rated, ["_key", "_model"], "left")
     return found.withColumn(verdict, F.coalesce(verdict, F.lit(True))).drop("_key", "_model")
