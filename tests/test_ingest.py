@@ -164,3 +164,13 @@ def test_only_blocks_under_an_area_are_merged_and_large_ones_are_cut(spark):
     assert merged.count() == 6
     wanted = spark.createDataFrame([("s", -1, 0)], "scene_key string, bx long, by long")
     assert mosaic_blocks(inputs, headers, blocks, wanted).select("bx", "by").collect() == [(-1, 0)]
+
+
+def test_bands_are_shuffled_only_to_meet(spark):
+    names = ["31UAA_2024_5_2_B04.tif", "31UAA_2024_5_2_B08.tif"]
+    headers = spark.createDataFrame([_header(n, 2, 2, 1) for n in (*names, "31UAA_2024_5_3_B04.tif", None)], HEADER)
+    blocks = spark.createDataFrame([(names[0], 0, 0, [1, 0, None, None])] * 2 + [(names[1], 0, 0, [3, None, None, None]), (None, 0, 0, [1] * 4)], "path string, bx int, by int, cells array<int>")
+    ndvi = rs.ndvi_pixels(headers, blocks)
+    plan = ndvi._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(tile" in plan
+    assert [(r["tile"], r["gx"], r["ndvi"]) for r in ndvi.orderBy("gx").collect()] == [("31UAA", 10, 0.5), ("31UAA", 11, None)]

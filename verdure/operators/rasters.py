harmonize_bands: make the scenes' rows once and shuffle each block once

Symptom: comparing NDVI before and after correction read the band headers 18 times and shuffled every block twice.
Evidence: the scenes' table had no known size, so Spark shuffled all blocks again to join it, and it was made anew for each of its uses.
Fix: the NDVI step saves that small table first. Spark then broadcasts it while it is small; ndvi_pixels, ndvi_qa and the quantiles share the step.
Effect: at 1 GB of input CPU 858 -> 734 s, shuffle 6.91 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.09 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3372 -> 2758 s, shuffle 40.98 -> 20.41 GB, spill 0.00 -> 0.00 GB, read 24.25 -> 24.25 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 824 -> 735 s, shuffle 6.91 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.09 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdure.functions import names
+from verdure.llm.tables import saved
 from verdure.schemas import NIR, RED
 
 # NDVI gates of a scene or clipped raster.
@@ -218,9 +219,13 @@ def _scene_blocks(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _scene_cells(headers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Every block of every scene whose two bands are aligned, with both samples of each cell in ``cells``."""
+    """Every block of every scene whose two bands are aligned, with both samples of each cell in ``cells``.
+
+    The scenes' small rows are saved first. They are then made once, and as long as Spark finds
+    their table small, blocks are shuffled only to meet their other band.
+    """
     pairs = scene_band_pairs(headers).where("aligned").withColumnsRenamed({f"r_{c}": c for c in ("x0", "y0", "res", "width", "height")})
-    pairs = grid_origin(pairs).withColumn("B", _common_side(F.col("r_block_size"), F.col("n_block_size")))
+    pairs = saved(grid_origin(pairs).withColumn("B", _common_side(F.col("r_block_size"), F.col("n_block_size"))))
     info = pairs.select("tile", "date", "gx0", "gy0", "width", "height", "B", F.col("r_nodata").alias("rnd"), F.col("n_nodata").alias("nnd"))
     empty = F.array_repeat(F.lit(None).cast("int"), F.col("B") * F.col("B"))
     cells = F.arrays_zip(F.coalesce("red", empty).alias("r"), F.coalesce("nir", empty).alias("n"))
