@@ -6,13 +6,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from verdure.operators import ingest as ig
 from verdure.operators import rasters as rs
 from verdure.operators import scenes as sc
 from verdure.operators import spatial as sp
 from verdure.operators import zones as zn
-from verdure.operators.mosaics import mosaic_blocks, mosaic_pixels
+from verdure.operators.mosaics import band_summaries, mosaic_blocks, mosaic_pixels
 from verdure.plans import ingest as pi
 from verdure.plans import zones as pz
 from verdure.schemas import GEOM
@@ -151,6 +152,26 @@ def test_stored_rasters_are_merged_once_and_again_after_a_late_delivery(spark, s
     assert stored_blocks(spark, store, inputs(3)).count() == 1 == stored_blocks(spark, store, inputs(2)).count()
 
 
+def test_raster_summaries_need_no_pixels(spark, scratch_dir):
+    """Also of rasters without a valid pixel, and beside blocks that were stored without figures."""
+    store = os.path.join(scratch_dir, "store")
+    names = [f"31UAA_2024_{month}_2_{band}.tif" for month in (4, 5) for band in ("B04", "B08")]
+    headers = spark.createDataFrame([_header(n, 2, 2, 1) for n in names], HEADER)
+    values = dict(zip(names, ([[1000, None]], [[3000, 500]], [[0, None]], [[8, 9]])))
+    blocks = spark.createDataFrame([b for n in names for b in _blocks(n, values[n], 2) * 2] + [(names[0], 0, 0, None)], "path string, bx int, by int, cells array<int>")
+    inputs = spark.createDataFrame([(f"2024-0{n[11]}-02|31UAA", n[-7:-4], n, None) for n in names], "scene_key string, band string, path string, nodata double")
+    merged = mosaic_blocks(inputs, headers, blocks)
+    want = {
+        (4, "B04"): (2, 1, 1000.0, 1000.0, 1000.0), (4, "B08"): (2, 2, 500.0, 3000.0, 1750.0), (4, "NDVI"): (2, 1, 0.5, 0.5, 0.5),
+        (5, "B04"): (2, 0, None, None, None), (5, "B08"): (2, 2, 8.0, 9.0, 8.5), (5, "NDVI"): (2, 0, None, None, None),
+    }
+    read = lambda df: {(int(r["scene_key"][6]), r["band"]): tuple(r)[2:] for r in df.collect()}
+    assert read(band_summaries(merged.select("scene_key", "same", "figures"))) == want
+    merged.drop("same", "figures").withColumn("run", F.lit("older")).write.parquet(f"{store}/blocks/year=2000/month=1")
+    assert store_mosaics(spark, store, inputs, headers, blocks) == 2
+    assert read(stored_rasters(spark, store, inputs)) == want
+
+
 def test_only_blocks_under_an_area_are_merged_and_large_ones_are_cut(spark):
     names = ["31UAA_2024_5_2_B04.tif", "31UAA_2024_5_2_B08.tif"]
     size = 300
