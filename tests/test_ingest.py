@@ -18,6 +18,7 @@ from verdure.plans import ingest as pi
 from verdure.plans import zones as pz
 from verdure.schemas import GEOM
 from verdure.sources.blocks import store_mosaics, stored_blocks, stored_rasters
+from verdure.sources.scratch import materialize
 from verdure.sources.sinks import read_stats_table
 
 from .conftest import data_dir
@@ -187,6 +188,18 @@ def test_only_blocks_under_an_area_are_merged_and_large_ones_are_cut(spark):
     assert mosaic_blocks(inputs, headers, blocks, wanted).select("bx", "by").collect() == [(-1, 0)]
 
 
+def test_blocks_are_shuffled_only_to_merge_them(spark):
+    names = ["31UAA_2024_5_2_B04.tif", "31UAA_2024_5_2_B08.tif"]
+    headers = spark.createDataFrame([_header(n, 2, 2, 1) for n in names], HEADER)
+    blocks = spark.createDataFrame([b for n in names for b in _blocks(n, [[1, 3]], 2)] + [(None, 0, 0, [1] * 4)], "path string, bx int, by int, cells array<int>")
+    inputs = spark.createDataFrame([("s", n[-7:-4], n, None) for n in names] + [("s", "B04", None, None)], "scene_key string, band string, path string, nodata double")
+    wanted = spark.createDataFrame([("s", 0, -1), ("s", 0, -1), (None, 0, -1)], "scene_key string, bx long, by long")
+    merged = mosaic_blocks(materialize(inputs), headers, blocks, materialize(wanted))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert [(r["gx"], r["gy"], r["red"], r["nir"]) for r in mosaic_pixels(merged).orderBy("gx").collect()] == [(10, -20, 1, 1), (11, -20, 3, 3)]
+
+
 def test_bands_are_shuffled_only_to_meet(spark):
     names = ["31UAA_2024_5_2_B04.tif", "31UAA_2024_5_2_B08.tif"]
     headers = spark.createDataFrame([_header(n, 2, 2, 1) for n in (*names, "31UAA_2024_5_3_B04.tif", None)], HEADER)
